@@ -221,3 +221,57 @@ def fill_sentinel(df: DataFrame, column: str, factor: float = 3.0, out: str | No
     is a scalar subquery, so no row is paired with any other."""
     top = df.select(F.max(column)).scalar()
     return df.withColumn(out or column, F.coalesce(F.col(column), top * F.lit(factor)))
+
+
+def probe_overlaps(probes: DataFrame, intervals: DataFrame, key: str, probe_id: list[str],
+                   lo: str, hi: str, closed_point: bool = False) -> DataFrame:
+    """For each probe row: whether some interval of its entity overlaps the
+    probe window ``[lo, hi)`` (``s < hi`` and ``e > lo``), or, with
+    ``closed_point``, contains the instant ``lo`` (``s <= lo < e``).
+
+    Both sides are exploded to the hour buckets they touch and joined on
+    ``(key, hour)``, so the range condition is only evaluated between rows
+    sharing an hour."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    last_probe_hour = hour_floor(F.col(lo) if closed_point else add_micros(F.col(hi), -1))
+    probe_hours = probes.select(
+        *probe_id, key, lo, hi,
+        F.explode(F.sequence(hour_floor(F.col(lo)), F.greatest(hour_floor(F.col(lo)), last_probe_hour), hour))
+        .alias("_h"))
+    iv_hours = intervals.select(
+        F.col(key).alias("_k"), F.col(START).alias("_s"), F.col(END).alias("_e"),
+        F.explode(F.sequence(hour_floor(F.col(START)), hour_floor(F.col(END)), hour)).alias("_h"))
+    if closed_point:
+        hit = (F.col("_s") <= F.col(lo)) & (F.col("_e") > F.col(lo))
+    else:
+        hit = (F.col("_s") < F.col(hi)) & (F.col("_e") > F.col(lo))
+    joined = probe_hours.join(iv_hours, (probe_hours[key] == iv_hours["_k"]) & (probe_hours["_h"] == iv_hours["_h"]))
+    hits = joined.filter(hit).select(*probe_id).distinct().withColumn("_hit", F.lit(True))
+    return probes.join(hits, on=probe_id, how="left").withColumn(
+        "overlaps", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+
+
+def latest_end_at_or_before(probes: DataFrame, intervals: DataFrame, key: str,
+                            probe_id: list[str], at: str) -> DataFrame:
+    """Backward as-of join: for each probe, the greatest interval end of its
+    entity with ``end <= at`` (null if none), as ``last_end``.
+
+    Ends on the probe's own day are joined on ``(key, day)``; ends of earlier
+    days come from a running maximum over one row per entity and day, whose
+    length is bounded by the calendar rather than by the number of intervals."""
+    ends = intervals.select(F.col(key).alias(key), F.col(END).alias("_e"), F.to_date(END).alias("_d"))
+    probe_days = probes.select(key, F.to_date(at).alias("_d")).distinct()
+    day_max = ends.groupBy(key, "_d").agg(F.max("_e").alias("_day_max"))
+    calendar = (day_max.select(key, "_d", "_day_max")
+                .unionByName(probe_days.withColumn("_day_max", F.lit(None).cast("timestamp_ntz")))
+                .groupBy(key, "_d").agg(F.max("_day_max").alias("_day_max")))
+    w = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    before = calendar.select(key, "_d", F.max("_day_max").over(w).alias("_before"))
+    same_day = (probes.select(*probe_id, key, F.col(at).alias("_at"), F.to_date(at).alias("_d"))
+                .join(ends, on=[key, "_d"])
+                .filter(F.col("_e") <= F.col("_at"))
+                .groupBy(*probe_id).agg(F.max("_e").alias("_same")))
+    out = (probes.withColumn("_d", F.to_date(at))
+           .join(before, on=[key, "_d"], how="left")
+           .join(same_day, on=probe_id, how="left"))
+    return out.withColumn("last_end", F.greatest("_same", "_before")).drop("_d", "_same", "_before")

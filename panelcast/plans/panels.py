@@ -191,3 +191,27 @@ SELECT g.location_uid, g.hour_start,
             AND i.start_ts < g.hour_start + INTERVAL 1 HOUR AND i.end_ts > g.hour_start) THEN 1 ELSE 0 END
          AS is_alarm_active
 FROM grid g JOIN daily y ON y.location_uid = g.location_uid AND y.d = date_trunc('day', g.hour_start)"""
+
+HOURLY_ACTIVITY_PANEL_SQL = "WITH " + ALARM_STATES_CTE + "," + PANEL_GRID_CTE + """,
+raw AS (
+    SELECT g.location_uid, g.hour_start,
+        least(60.0, (SELECT coalesce(sum(greatest(0, epoch_us(least(i.end_ts, g.hour_start + INTERVAL 1 HOUR))
+                 - epoch_us(greatest(i.start_ts, g.hour_start)))), 0) FROM intervals i
+          WHERE i.location_uid = g.location_uid AND i.start_ts < g.hour_start + INTERVAL 1 HOUR
+            AND i.end_ts > g.hour_start) / 60000000.0) AS m,
+        (SELECT count(*) FROM intervals i WHERE i.location_uid = g.location_uid
+          AND i.start_ts >= g.hour_start AND i.start_ts < g.hour_start + INTERVAL 1 HOUR) AS st,
+        (SELECT (epoch_us(g.hour_start) - epoch_us(max(i.end_ts))) / 60000000.0 FROM intervals i
+          WHERE i.location_uid = g.location_uid AND i.end_ts <= g.hour_start) AS raw
+    FROM grid g
+)
+SELECT location_uid, hour_start, m AS alarm_minutes_in_hour,
+       CASE WHEN m > 0 THEN 1 ELSE 0 END AS is_alarm_active, st AS alarms_started_in_hour,
+       coalesce(raw, 3 * (SELECT max(raw) FROM raw)) AS time_since_last_alarm_end_minutes
+FROM raw"""
+
+CALENDAR_FEATURES_SQL = "WITH " + PANEL_GRID_CTE + """
+SELECT location_uid, hour_start, hour(hour_start) AS hour, isodow(hour_start) - 1 AS weekday,
+       month(hour_start) AS month, dayname(hour_start) AS day_name,
+       date_trunc('day', hour_start)::TIMESTAMP AS day_start, hour_start + INTERVAL 1 HOUR AS hour_end
+FROM grid"""

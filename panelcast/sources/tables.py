@@ -3,15 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.sources.schemas import SCHEMAS
 
-# Dimension tables up to this many rows are shipped to every task; larger ones
-# are left to the optimizer (sort-merge or AQE's runtime broadcast).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -21,8 +15,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is within ``limit`` rows."""
-    if df.count() <= limit:
-        return F.broadcast(df)
+def small_side(df: DataFrame) -> DataFrame:
+    """A dimension side of a join, left to the planner's size check.
+
+    Catalyst broadcasts a side only when its estimated size (file bytes for
+    a scan) is under ``spark.sql.autoBroadcastJoinThreshold``, and AQE can
+    still switch to a broadcast at runtime from measured sizes. No hint is
+    forced, so a dimension that grows past the threshold falls back to a
+    shuffled join instead of overloading the driver and executors."""
     return df
