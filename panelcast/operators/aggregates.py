@@ -143,9 +143,10 @@ def pearson_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
             lo, hi = (i, j) if i <= j else (j, i)
             n = F.col(f"n_{lo}_{hi}")
             ok = (n >= 2) & (F.col(f"va_{lo}_{hi}") > 0) & (F.col(f"vb_{lo}_{hi}") > 0)
+            r = F.lit(1.0) if i == j else F.try_divide(
+                F.col(f"c_{lo}_{hi}"), F.sqrt(F.col(f"va_{lo}_{hi}") * F.col(f"vb_{lo}_{hi}")))
             rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), n.alias("n"),
-                                 F.when(ok, F.try_divide(F.col(f"c_{lo}_{hi}"), F.sqrt(
-                                     F.col(f"va_{lo}_{hi}") * F.col(f"vb_{lo}_{hi}")))).alias("r")))
+                                 F.when(ok, r).alias("r")))
     return moments.select(F.inline(F.array(*rows)))
 
 
