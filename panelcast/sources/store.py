@@ -92,3 +92,24 @@ def _delete_own_folder(spark: SparkSession, folder: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def replace_keys(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str],
+                 partition_by: list[str]) -> None:
+    """Write ``incoming`` over the table at ``path``: its keys replace stored
+    rows with the same key, other stored rows stay. Only partitions holding
+    incoming keys are rewritten (staged first, as in ``upsert``)."""
+    existing = read_stored(spark, path, incoming.schema)
+    if existing is None:
+        incoming.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        return
+    touched = incoming.select(*partition_by).distinct()
+    kept = (existing.join(touched, on=partition_by, how="left_semi")
+            .join(incoming.select(*keys), on=keys, how="left_anti"))
+    merged = kept.unionByName(incoming)
+    staging = f"{path.rstrip('/')}.staging/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    (spark.read.schema(incoming.schema).parquet(staging).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    _delete_own_folder(spark, staging)
