@@ -4,8 +4,9 @@ fitting, sublinear TF-IDF, truncated SVD and topic projection.
 Documents are rows keyed by ``keys``. Tokens are exploded to one row per
 (document, position) and joined to the caller's word tables, so a lexicon of
 any size works and no word list is shipped inside a function. The SVD is
-MLlib's ``RowMatrix.computeSVD`` on sparse rows (distributed ARPACK passes
-for a small k), the one place an RDD is used.
+MLlib's ``RowMatrix`` Gram matrix of sparse rows (one pass; its size is
+bounded by the vocabulary) followed by a local eigendecomposition; the
+row matrix is the one place an RDD is used.
 """
 
 from __future__ import annotations
@@ -88,8 +89,12 @@ def tfidf(counts: DataFrame, docs: DataFrame, keys: list[str], vocabulary: DataF
     return weighted.unionByName(empty)
 
 
-def fit_svd(weights: DataFrame, vocabulary: DataFrame, keys: list[str], k: int = 30,
-            rcond: float = 1e-9) -> DataFrame:
+# Singular values below this share of the largest count as zero (the Gram
+# matrix holds squared values, so about half the float digits remain).
+RANK_TOLERANCE = 1e-7
+
+
+def fit_svd(weights: DataFrame, vocabulary: DataFrame, keys: list[str], k: int = 30) -> DataFrame:
     """Uncentred truncated SVD of the document x term matrix: one row per
     component (1..k, fewer when the rank is lower) and vocabulary term with
     the loading and the component's singular value. Each component's largest
@@ -102,14 +107,17 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, keys: list[str], k: int =
     rows = entries.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("e"))
     vectors = rows.select("e").rdd.map(
         lambda r: Vectors.sparse(n_terms, [x["idx"] for x in r["e"]], [x["weight"] for x in r["e"]]))
-    vectors = vectors.persist()
-    try:
-        k_eff = max(1, min(k, n_terms, vectors.count()))
-        svd = RowMatrix(vectors, numCols=n_terms).computeSVD(k_eff, computeU=False, rCond=rcond)
-        s = svd.s.toArray()
-        v = svd.V.toArray()
-    finally:
-        vectors.unpersist()
+    # X'X has the vocabulary's size (at most max_features squared), whatever
+    # the number of documents: one aggregation pass, then a local symmetric
+    # eigendecomposition gives the right singular vectors.
+    gram = RowMatrix(vectors, numCols=n_terms).computeGramianMatrix().toArray()
+    eigvals, eigvecs = np.linalg.eigh(gram)
+    order = np.argsort(eigvals)[::-1]
+    sing = np.sqrt(np.clip(eigvals[order], 0.0, None))
+    rank = int(np.sum(sing > RANK_TOLERANCE * (sing[0] if len(sing) else 0.0)))
+    k_eff = min(k, rank)
+    s = sing[:k_eff]
+    v = eigvecs[:, order[:k_eff]]
     out = []
     for c in range(len(s)):
         col = v[:, c]

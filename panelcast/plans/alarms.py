@@ -231,3 +231,8 @@ WITH g AS (
 SELECT alert_id, updated_at, copies, variants = 1 AS identical,
        (SELECT sum(copies - 1) FROM g)::BIGINT AS surplus_total
 FROM g"""
+
+HOURLY_ALARM_STARTS_SQL = "WITH " + ALARM_STATES_CTE + """
+SELECT oblast_id, date_trunc('hour', start_ts) AS hour, count(*) AS starts,
+       sum(epoch_us(end_ts) - epoch_us(start_ts)) / 60000000.0 AS alarm_minutes
+FROM intervals GROUP BY oblast_id, date_trunc('hour', start_ts)"""

@@ -11,7 +11,7 @@ from panelcast.functions.text import clean_text, extract_body
 from panelcast.operators import corpus
 from panelcast.plans.messages import daily_documents, messages
 from panelcast.plans.panels import PERIOD_END, PERIOD_START
-from panelcast.session import run_folder
+from panelcast.session import cut_lineage, run_folder
 from panelcast.sources.store import read_stored, upsert
 from panelcast.sources.tables import read_table
 
@@ -111,9 +111,10 @@ def report_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_text_model(tokens: DataFrame, keys: list[str], k: int = N_COMPONENTS) -> tuple[TextModel, DataFrame]:
     """Fit vocabulary and SVD on tokenised documents; also return the weights."""
+    tokens = cut_lineage(tokens)
     counts, vocab = _counts_and_vocab(tokens, keys)
-    vocab = vocab.cache()
-    weights = corpus.tfidf(counts, tokens, keys, vocab).cache()
+    vocab = cut_lineage(vocab)
+    weights = cut_lineage(corpus.tfidf(counts, tokens, keys, vocab))
     loadings = corpus.fit_svd(weights, vocab, keys, k)
     return TextModel(vocab, loadings), weights
 
@@ -129,7 +130,7 @@ def project_report_topics(spark: SparkSession, source_dir: str, k: int = N_COMPO
     """Each report's topic vector (X x V) from the fitted report model."""
     tokens = report_tokens(spark, source_dir)
     model, weights = fit_text_model(tokens, KEYS, k)
-    return corpus.project(weights, tokens, KEYS, model.loadings)
+    return corpus.project(weights, tokens.select(*KEYS), KEYS, model.loadings)
 
 
 def topic_columns(vectors: DataFrame, date_col: str, prefix: str, k: int = N_COMPONENTS) -> DataFrame:

@@ -431,3 +431,6 @@ def _pair_sql(x: str, y: str) -> str:
 WEATHER_CORRELATION_MATRIX_SQL = "WITH p AS (" + INTERVAL_HISTORY_PANEL_SQL + "), " + WEATHER_HOURS_CTE + """,
 j AS (SELECT wh.*, p.is_alarm_active FROM wh JOIN p ON p.location_uid = wh.location_uid AND p.hour_start = wh.ts)
 """ + "\nUNION ALL ".join(_pair_sql(x, y) for x in CORRELATED for y in CORRELATED)
+
+WEATHER_UPSERT_STREAM_SQL = "WITH " + WEATHER_HOURS_CTE + """
+SELECT location_uid, ts, response_id, temp, pressure, visibility, precip, preciptype FROM wh"""
