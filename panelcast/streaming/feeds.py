@@ -41,10 +41,17 @@ def _run(stream: DataFrame, process, checkpoint: str) -> None:
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+    """A file stream over ``path``: a folder of landed Parquet files, or one
+    Parquet file (streamed from its folder, filtered to its name)."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
 def _landing(source_dir: str, name: str) -> str:
