@@ -35,8 +35,9 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], probs: list[floa
     statistics at position ``p x (n - 1)`` counting from 0."""
     names = names or [f"p{int(p * 100)}" for p in probs]
     base, keys = _with_group_key(df, list(by))
-    base = base.select(*keys, F.col(value).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    v = F.col(value).cast("double")
+    every = base.select(*keys, F.when(~F.isnan(v), v).alias("_v"))
+    base = every.filter(F.col("_v").isNotNull())
     # Bracket half-widths in rank fraction; each group takes the narrowest that
     # spans at least BRACKET_RANKS ranks and ten times the sketch's rank error.
     ladder = [w for w in BRACKET_LADDER if w >= BRACKET_MARGIN / accuracy]
@@ -45,7 +46,8 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], probs: list[floa
     for p in probs:
         for w in ladder:
             pcts += [min(1.0, max(0.0, p - w)), min(1.0, max(0.0, p + w))]
-    approx = base.groupBy(*keys).agg(
+    # Groups without values keep a row with n = 0 and null percentiles.
+    approx = every.groupBy(*keys).agg(
         F.count("_v").alias("_n"), F.percentile_approx("_v", pcts, accuracy).alias("_a"))
     lo_items, hi_items = [], []
     for i, p in enumerate(probs):
