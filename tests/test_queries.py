@@ -192,3 +192,34 @@ def test_streams_survive_restart_and_match_batch(spark, sf_dir, tmp_path):
         expected = _rows(batch)
         assert _rows(stream(spark, str(land), store, max_files=1)) == expected, name
         assert _rows(stream(spark, str(land), store, max_files=1)) == expected, name
+
+
+def test_landed_json_reads_like_the_table(spark, sf_dir, tmp_path):
+    from panelcast.sources.tables import read_landed, read_table
+    table = read_table(spark, sf_dir, "channel_messages")
+    lines = str(tmp_path / "lines")
+    table.write.json(lines)
+    back = read_landed(spark, lines, "channel_messages", fmt="json")
+    assert all(r["_corrupt_record"] is None for r in back.select("message_id", "_corrupt_record").collect())
+    assert _rows(back.drop("_corrupt_record")) == _rows(table)
+
+
+def test_landed_json_arrays_keep_absent_and_bad_records(spark, tmp_path):
+    from panelcast.sources.tables import read_landed
+    folder = tmp_path / "arrays"
+    folder.mkdir()
+    # Made-up message dumps for the test: an array with a record lacking
+    # "views", and a second file that is not valid JSON.
+    (folder / "a.json").write_text(json.dumps([
+        {"message_id": 1, "channel_id": 7, "channel": "@x", "sender_id": 3, "posted_at": "2024-02-01T10:00:00+02:00",
+         "message": "перший\nрядок", "views": 5, "dumped_at": "2024-02-02T00:00:00Z"},
+        {"message_id": 2, "channel_id": 7, "channel": "@x", "posted_at": "2024-02-01T11:00:00+02:00",
+         "message": "другий", "dumped_at": "2024-02-02T00:00:00Z"},
+    ], ensure_ascii=False))
+    (folder / "b.json").write_text('[{"message_id": 3, "channel"')
+    rows = read_landed(spark, str(folder), "channel_messages", fmt="json", multi_line=True).collect()
+    good = {r["message_id"]: r for r in rows if r["_corrupt_record"] is None}
+    assert set(good) == {1, 2}
+    assert good[1]["message"] == "перший\nрядок" and good[1]["views"] == 5
+    assert good[2]["views"] is None and good[2]["sender_id"] is None
+    assert sum(1 for r in rows if r["_corrupt_record"] is not None) == 1
