@@ -21,3 +21,14 @@ def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
 def not_equal_keep_null(col: Column, value) -> Column:
     """``col != value`` that keeps rows where ``col`` is null."""
     return ~col.eqNullSafe(F.lit(value))
+
+
+def replicate_entity(df: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """``df`` plus a copy of every row whose ``key`` is a pair's ``source``,
+    carrying the pair's ``alias`` as its key, so both keys hold the same rows.
+    ``pairs`` is a small dimension (one row per alias); the copies are made
+    where the rows lie, without gathering an entity's rows in one task."""
+    p = pairs.select(F.col("source").alias("_source"), F.col("alias").alias("_alias"))
+    kind = df.schema[key].dataType
+    copies = df.join(p, df[key] == F.col("_source")).withColumn(key, F.col("_alias").cast(kind))
+    return df.unionByName(copies.select(*df.columns))

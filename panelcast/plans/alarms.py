@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.time import iso_to_local, minutes_between
-from panelcast.session import LOCAL_ZONE, run_folder
+from panelcast.session import LOCAL_ZONE, cut_lineage, run_folder
 from panelcast.sources.store import insert_ignore, read_stored
 from panelcast.sources.tables import read_table, small_side
 
@@ -101,6 +101,25 @@ def ingest_alarm_records(spark: SparkSession, source_dir: str, store_dir: str |
     return stored.select(*INTERVAL_COLUMNS)
 
 
+def leakage_cutoff(rows: DataFrame, col: str = "start_ts", cutoff: str | None = None) -> DataFrame:
+    """Rows whose ``col`` is at or before ``cutoff``; by default midnight of
+    the newest ``col``, so a partly observed last day never enters training.
+    The default bound is one aggregate value, applied as a literal filter."""
+    if cutoff is None:
+        newest = rows.select(F.date_trunc("day", F.max(col)).cast("string")).scalar()
+        if newest is None:
+            return rows
+        cutoff = newest
+    return rows.filter(F.col(col) <= F.lit(cutoff).cast(rows.schema[col].dataType))
+
+
+def alarm_history_cutoff(spark: SparkSession, source_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The validated intervals that start no later than midnight of the newest
+    start, the alarm history a panel for training may be built from."""
+    # Stored once: the newest start and the filtered rows read the same intervals.
+    return leakage_cutoff(cut_lineage(alarm_intervals(spark, source_dir, zone)))
+
+
 def invalid_interval_report(spark: SparkSession, source_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Alerts that cannot become intervals, with the first failing reason."""
     classified = classify_states(
@@ -208,6 +227,9 @@ intervals AS (
 
 ALARM_INTERVALS_SQL = "WITH " + ALARM_STATES_CTE + "\nSELECT * FROM intervals"
 
+ALARM_HISTORY_CUTOFF_SQL = "WITH " + ALARM_STATES_CTE + """
+SELECT * FROM intervals WHERE start_ts <= (SELECT date_trunc('day', max(start_ts)) FROM intervals)"""
+
 INVALID_INTERVAL_REPORT_SQL = "WITH " + ALARM_STATES_CTE + """
 SELECT alert_id, location_uid, reason, started_at, finished_at, location_oblast,
        CASE WHEN start_ts IS NOT NULL AND end_ts IS NOT NULL

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import category_flags, seconds_after_midnight
 from panelcast.operators.aggregates import exact_percentiles, pearson_pairs
 from panelcast.operators.intervals import hour_grid
+from panelcast.operators.relational import replicate_entity
 from panelcast.operators.windows import forward_fill, interpolate_by_position
 from panelcast.plans.panels import (
     INTERVAL_HISTORY_PANEL_SQL, PANEL_GRID_CTE, PERIOD_END, PERIOD_START, interval_history_panel, location_entities,
 )
-from panelcast.session import run_folder
+from panelcast.session import cut_lineage, run_folder
 from panelcast.sources.store import read_stored, upsert
 from panelcast.sources.tables import read_table, small_side
 
@@ -173,6 +174,86 @@ def fill_historical_median(spark: SparkSession, source_dir: str, column: str = "
                          take.alias("filled"))
 
 
+IMPUTATION_METHODS = ("interpolate", "median", "none")
+
+
+def derive_imputation_policy(hours: DataFrame, column: str, cutoff: str) -> DataFrame:
+    """One imputation method per location for ``column`` from its reporting
+    after ``cutoff``: ``median`` when nothing was reported after it (nothing
+    to interpolate from), ``interpolate`` when some hours were reported
+    (sparser reporting), ``none`` when no hour after it is missing."""
+    after = F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz")
+    missing = F.sum(F.when(after & F.col(column).isNull(), 1).otherwise(0))
+    reported = F.sum(F.when(after & F.col(column).isNotNull(), 1).otherwise(0))
+    return hours.groupBy("location_uid").agg(missing.alias("_missing"), reported.alias("_reported")).select(
+        "location_uid",
+        F.when(F.col("_missing") == 0, "none").when(F.col("_reported") == 0, "median")
+         .otherwise("interpolate").alias("method"))
+
+
+def impute_by_policy(hours: DataFrame, column: str, policy: DataFrame, cutoff: str) -> DataFrame:
+    """Fill gaps of ``column`` from ``cutoff`` on as each location's policy
+    says: ``interpolate`` linearly by position within the location's day,
+    ``median`` with the location's median of values reported before the
+    cutoff, ``none`` not at all. Gaps still open afterwards, before the cutoff
+    included, take the median of the partly filled column over all rows.
+    ``filled_by`` names the step that filled a row (null when reported)."""
+    after = F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz")
+    base = hours.select("location_uid", "ts", column).join(
+        small_side(policy.select("location_uid", "method")), on="location_uid", how="left")
+    base = base.withColumn("_after", after).withColumn("_raw", F.col(column))
+    interp = interpolate_by_position(base, [column], ["location_uid", F.to_date("ts"), "_after"], "ts")
+    medians = exact_percentiles(base.filter(~F.col("_after") & (F.col("method") == "median")), column,
+                                ["location_uid"], [0.5], ["_hist"]).select("location_uid", "_hist")
+    joined = interp.join(medians, on="location_uid", how="left")
+    use_interp = F.col("_after") & (F.col("method") == "interpolate")
+    use_median = F.col("_after") & (F.col("method") == "median")
+    value = (F.when(F.col("_raw").isNotNull(), F.col("_raw"))
+              .when(use_interp, F.col(column))
+              .when(use_median, F.col("_hist")))
+    step = (F.when(F.col("_raw").isNotNull(), F.lit(None).cast("string"))
+             .when(use_interp & F.col(column).isNotNull(), "interpolated")
+             .when(use_median & F.col("_hist").isNotNull(), "historical_median"))
+    # The global median and the output both read the partly filled column;
+    # stored once, the interpolation windows are not run twice.
+    partly = cut_lineage(joined.select("location_uid", "ts", "method", value.cast("double").alias(column),
+                                       step.alias("filled_by")))
+    overall = exact_percentiles(partly, column, [], [0.5], ["_global"]).select("_global").first()
+    fill = overall["_global"] if overall is not None else None
+    late = F.col(column).isNull() & F.lit(fill).isNotNull()
+    return partly.select(
+        "location_uid", "ts", "method",
+        F.coalesce(F.col(column), F.lit(fill).cast("double")).alias(column),
+        F.when(late, "global_median").otherwise(F.col("filled_by")).alias("filled_by"))
+
+
+def impute_weather_by_policy(spark: SparkSession, source_dir: str, column: str = "visibility",
+                             cutoff: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Visibility gaps filled per location by the policy derived from its
+    reporting after ``cutoff``, then by the global median."""
+    hours = weather_hours(spark, source_dir).select("location_uid", "ts", column)
+    return impute_by_policy(hours, column, derive_imputation_policy(hours, column, cutoff), cutoff)
+
+
+def city_region_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, the weather address of its city location with the smallest
+    id (source) and the region's name (alias): the city stands for its region."""
+    locations = read_table(spark, source_dir, "locations")
+    cities = locations.filter(F.col("location_type") == "city").filter(F.col("address").isNotNull())
+    first = cities.groupBy("oblast_id").agg(F.min_by("address", "location_uid").alias("source"))
+    regions = read_table(spark, source_dir, "oblasts").select("oblast_id", F.col("oblast_name").alias("alias"))
+    return first.join(small_side(regions), on="oblast_id").select("source", "alias")
+
+
+def replicate_location_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather hours keyed by weather address, each region's city hours copied
+    under the region's name so that region-level features find weather."""
+    locations = read_table(spark, source_dir, "locations").select("location_uid", "address")
+    hours = weather_hours(spark, source_dir).join(small_side(locations), on="location_uid").select(
+        "address", "ts", *[c for c in HOUR_FIELDS if c not in ("preciptype", "conditions")])
+    return replicate_entity(hours, "address", small_side(city_region_pairs(spark, source_dir)))
+
+
 def precip_type_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rain, snow and mixed flags per weather hour, in membership and exact mode."""
     hours = weather_hours(spark, source_dir)
@@ -209,6 +290,9 @@ def weather_features(hours: DataFrame) -> DataFrame:
         df = df.withColumn(c, F.when(F.col(c).between(lo, hi), F.col(c)))
     df = interpolate_by_position(df, ["temp", "pressure"], ["location_uid", F.to_date("ts")], "ts")
     df = df.withColumn("visibility", F.coalesce(F.col("visibility"), F.lit(VISIBILITY_FILL)))
+    # The medians and the output both read the corrected hours; stored once,
+    # the flattening and interpolation windows are not recomputed per branch.
+    df = cut_lineage(df)
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                         for c in MEDIAN_FILLED])))
     medians = exact_percentiles(long, "value", ["column"], [0.5], ["median"])
@@ -363,6 +447,50 @@ SELECT location_uid, ts,
        coalesce(visibility IS NULL AND ts >= TIMESTAMP '2024-04-01 00:00:00' AND m.med IS NOT NULL, false) AS filled
 FROM wh LEFT JOIN m USING (location_uid)"""
 
+IMPUTE_WEATHER_BY_POLICY_SQL = "WITH " + WEATHER_HOURS_CTE + """,
+b AS (SELECT location_uid, ts, visibility AS v, ts >= TIMESTAMP '2024-04-01 00:00:00' AS after FROM wh),
+pol AS (SELECT location_uid,
+               CASE WHEN count(*) FILTER (WHERE after AND v IS NULL) = 0 THEN 'none'
+                    WHEN count(*) FILTER (WHERE after AND v IS NOT NULL) = 0 THEN 'median'
+                    ELSE 'interpolate' END AS method
+        FROM b GROUP BY location_uid),
+p AS (SELECT b.*, pol.method,
+             row_number() OVER (PARTITION BY location_uid, ts::DATE, after ORDER BY ts) AS pos
+      FROM b JOIN pol USING (location_uid)),
+q AS (SELECT *,
+        last(v IGNORE NULLS) OVER bk AS pv, last(CASE WHEN v IS NOT NULL THEN pos END IGNORE NULLS) OVER bk AS pp,
+        first(v IGNORE NULLS) OVER ah AS nv, first(CASE WHEN v IS NOT NULL THEN pos END IGNORE NULLS) OVER ah AS np
+      FROM p
+      WINDOW bk AS (PARTITION BY location_uid, ts::DATE, after ORDER BY ts
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             ah AS (PARTITION BY location_uid, ts::DATE, after ORDER BY ts
+                    ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+hist AS (SELECT location_uid, median(v) AS med FROM b WHERE NOT after AND v IS NOT NULL GROUP BY location_uid),
+partly AS (
+    SELECT q.location_uid, ts, method, v,
+           CASE WHEN v IS NOT NULL THEN v
+                WHEN after AND method = 'interpolate' THEN
+                     CASE WHEN pv IS NOT NULL AND nv IS NOT NULL THEN pv + (nv - pv) * (pos - pp) / (np - pp)
+                          ELSE coalesce(pv, nv) END
+                WHEN after AND method = 'median' THEN hist.med END AS v1
+    FROM q LEFT JOIN hist USING (location_uid)),
+g AS (SELECT median(v1) AS gm FROM partly)
+SELECT location_uid, ts, method, coalesce(v1, gm) AS visibility,
+       CASE WHEN v IS NOT NULL THEN NULL
+            WHEN v1 IS NOT NULL THEN CASE method WHEN 'interpolate' THEN 'interpolated' ELSE 'historical_median' END
+            WHEN gm IS NOT NULL THEN 'global_median' END AS filled_by
+FROM partly, g"""
+
+_REPLICATED = ", ".join(c for c in HOUR_FIELDS if c not in ("preciptype", "conditions"))
+REPLICATE_LOCATION_ROWS_SQL = "WITH " + WEATHER_HOURS_CTE + f""",
+h AS (SELECT l.address, wh.ts, {_REPLICATED} FROM wh JOIN locations l USING (location_uid)),
+pairs AS (SELECT arg_min(address, location_uid) AS source, o.oblast_name AS alias
+          FROM locations JOIN oblasts o USING (oblast_id)
+          WHERE location_type = 'city' AND address IS NOT NULL GROUP BY oblast_id, o.oblast_name)
+SELECT * FROM h
+UNION ALL
+SELECT pairs.alias AS address, ts, {_REPLICATED} FROM h JOIN pairs ON h.address = pairs.source"""
+
 PRECIP_TYPE_FLAGS_SQL = "WITH " + WEATHER_HOURS_CTE + """
 SELECT location_uid, ts,
        CASE WHEN coalesce(list_contains(preciptype, 'rain'), false) THEN 1 ELSE 0 END AS rain_bin,

@@ -216,3 +216,98 @@ def test_pearson_pairs_match_numpy(spark):
         expected = np.corrcoef(np.array(pairs).T)[0, 1]
         assert r["n"] == len(pairs)
         assert r["r"] == pytest.approx(expected, abs=1e-9)
+
+
+def _interpolated(group):
+    """Linear fill by position within one sorted group; edges take the nearest value."""
+    known = [(i, v) for i, v in enumerate(group) if v is not None]
+    out = []
+    for i, v in enumerate(group):
+        if v is not None or not known:
+            out.append(v)
+            continue
+        before = [(j, x) for j, x in known if j < i]
+        after = [(j, x) for j, x in known if j > i]
+        if before and after:
+            (j0, x0), (j1, x1) = before[-1], after[0]
+            out.append(x0 + (x1 - x0) * (i - j0) / (j1 - j0))
+        else:
+            out.append((before[-1] if before else after[0])[1])
+    return out
+
+
+def test_impute_by_policy_matches_brute_force(spark):
+    from panelcast.plans import weather
+    cutoff = dt.datetime(2024, 4, 1)
+    rows = []
+    for h in range(96):
+        ts = dt.datetime(2024, 3, 30) + dt.timedelta(hours=h)
+        late = ts >= cutoff
+        # Location 1 reports every third hour after the cutoff and not at all on its last day.
+        v1 = None if late and (h % 3 or ts.day == 2) else float(h % 7)
+        # Location 2 stops reporting at the cutoff; location 3 never misses after it.
+        v2 = None if late or h % 5 == 0 else float(h % 4)
+        v3 = None if not late and h % 11 == 0 else 10.0 + h % 3
+        rows += [(1, ts, v1), (2, ts, v2), (3, ts, v3)]
+        if not late:
+            rows.append((4, ts, None if h % 2 else 1.5))
+    rows.append((1, dt.datetime(2024, 4, 1, 4), None))  # repeated hour
+    schema = StructType([StructField("location_uid", LongType()), StructField("ts", TimestampNTZType()),
+                         StructField("visibility", DoubleType())])
+    hours = spark.createDataFrame(rows, schema)
+    policy = weather.derive_imputation_policy(hours, "visibility", "2024-04-01 00:00:00")
+    methods = {r["location_uid"]: r["method"] for r in policy.collect()}
+    assert methods == {1: "interpolate", 2: "median", 3: "none", 4: "none"}
+    got = weather.impute_by_policy(hours, "visibility", policy, "2024-04-01 00:00:00").collect()
+
+    groups = {}
+    for loc, ts, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        groups.setdefault((loc, ts.date(), ts >= cutoff), []).append((ts, v))
+    interp = []
+    for (loc, _, late), items in groups.items():
+        for (ts, v), f in zip(items, _interpolated([v for _, v in items])):
+            interp.append((loc, ts, late, v, f))
+    hist = {loc: _np_quantile([v for l2, ts, v in rows if l2 == loc and ts < cutoff and v is not None], 0.5)
+            for loc in (2,)}
+    partly = []
+    for loc, ts, late, v, f in interp:
+        m = methods[loc]
+        if v is not None:
+            partly.append((loc, ts, v, None))
+        elif late and m == "interpolate" and f is not None:
+            partly.append((loc, ts, f, "interpolated"))
+        elif late and m == "median":
+            partly.append((loc, ts, hist[loc], "historical_median"))
+        else:
+            partly.append((loc, ts, None, None))
+    overall = _np_quantile([v for _, _, v, _ in partly if v is not None], 0.5)
+    want = sorted((loc, ts, overall if v is None else v, "global_median" if v is None else step)
+                  for loc, ts, v, step in partly)
+    have = sorted((r["location_uid"], r["ts"], r["visibility"], r["filled_by"]) for r in got)
+    assert len(have) == len(want)
+    for a, b in zip(have, want):
+        assert a[:2] == b[:2] and a[3] == b[3] and a[2] == pytest.approx(b[2])
+    assert {r["filled_by"] for r in got} == {None, "interpolated", "historical_median", "global_median"}
+
+
+def test_replicate_entity_copies_source_rows(spark):
+    from panelcast.operators.relational import replicate_entity
+    rows = [("city", i, float(i)) for i in range(500)] + [("town", 1, None), ("town", 1, None), ("village", 2, 3.0)]
+    df = spark.createDataFrame(rows, "key string, hour int, v double")
+    pairs = spark.createDataFrame([("city", "region a"), ("village", "region b"), ("absent", "region c")],
+                                  "source string, alias string")
+    got = sorted(tuple(r) for r in replicate_entity(df, "key", pairs).collect())
+    alias = {"city": "region a", "village": "region b"}
+    want = sorted(rows + [(alias[k], h, v) for k, h, v in rows if k in alias])
+    assert got == want
+
+
+def test_leakage_cutoff_keeps_rows_up_to_the_last_midnight(spark):
+    from panelcast.plans.alarms import leakage_cutoff
+    stamps = [dt.datetime(2024, 4, 3, 0, 0), dt.datetime(2024, 4, 3, 15, 30), dt.datetime(2024, 4, 2, 23, 59),
+              dt.datetime(2024, 4, 3, 0, 0, 1), None, dt.datetime(2024, 1, 1, 12)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(stamps)], "id int, start_ts timestamp_ntz")
+    kept = sorted(r["id"] for r in leakage_cutoff(df).collect())
+    assert kept == [0, 2, 5]
+    fixed = sorted(r["id"] for r in leakage_cutoff(df, cutoff="2024-04-02 00:00:00").collect())
+    assert fixed == [5]

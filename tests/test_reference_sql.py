@@ -50,6 +50,9 @@ PAIRS = {
     "weather_outlier_context": (weather.weather_outlier_context, weather.WEATHER_OUTLIER_CONTEXT_SQL),
     "interpolate_weather_gaps": (weather.interpolate_weather_gaps, weather.INTERPOLATE_WEATHER_GAPS_SQL),
     "fill_historical_median": (weather.fill_historical_median, weather.FILL_HISTORICAL_MEDIAN_SQL),
+    "impute_weather_by_policy": (weather.impute_weather_by_policy, weather.IMPUTE_WEATHER_BY_POLICY_SQL),
+    "replicate_location_rows": (weather.replicate_location_rows, weather.REPLICATE_LOCATION_ROWS_SQL),
+    "alarm_history_cutoff": (alarms.alarm_history_cutoff, alarms.ALARM_HISTORY_CUTOFF_SQL),
     "precip_type_flags": (weather.precip_type_flags, weather.PRECIP_TYPE_FLAGS_SQL),
     "prepare_weather_features": (weather.prepare_weather_features, weather.PREPARE_WEATHER_FEATURES_SQL),
     "forward_fill_weather": (weather.forward_fill_weather, weather.FORWARD_FILL_WEATHER_SQL),
