@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import metrics as M
 from panelcast.operators import models as ML
 from panelcast.operators.intervals import hour_grid
-from panelcast.operators.windows import forward_fill
+from panelcast.operators.windows import backward_fill, forward_fill
 from panelcast.plans.panels import (
     INTERVAL_HISTORY_PANEL_SQL, PERIOD_END, PERIOD_START, calendar_columns, interval_history_panel, location_entities,
 )
@@ -163,10 +163,9 @@ def build_feature_panel(spark: SparkSession, source_dir: str, start: str = PERIO
     weather = weather_features(weather_hours(spark, source_dir)).withColumnRenamed("ts", "hour_start")
     grid_weather = hour_grid(location_entities(spark, source_dir), "location_uid", start, end).join(
         weather, on=["location_uid", "hour_start"], how="left")
-    ahead = Window.partitionBy("location_uid").orderBy("hour_start").rowsBetween(0, Window.unboundedFollowing)
-    grid_weather = forward_fill(grid_weather, WEATHER_FEATURES, ["location_uid"], "hour_start").select(
-        "location_uid", "hour_start",
-        *[F.coalesce(F.col(c), F.first(c, ignorenulls=True).over(ahead)).alias(c) for c in WEATHER_FEATURES])
+    grid_weather = backward_fill(forward_fill(grid_weather, WEATHER_FEATURES, ["location_uid"], "hour_start"),
+                                 WEATHER_FEATURES, ["location_uid"], "hour_start").select(
+        "location_uid", "hour_start", *WEATHER_FEATURES)
     last_day = (date.fromisoformat(end[:10]) - timedelta(days=1)).isoformat()
     # Daily topic tables and hourly weather are small, derived once and
     # checkpointed, so the joins below do not re-run the text models.

@@ -151,6 +151,37 @@ def test_forward_fill_and_interpolation(spark):
     ip = {(r["g"], r["t"]): r["v"] for r in windows.interpolate_by_position(df, ["v"], ["g"], "t").collect()}
     assert [ip[("a", t)] for t in range(1, 7)] == [1.0, 1.0, 2.0, 3.0, 4.0, 4.0]
     assert ip[("b", 1)] is None
+    bf = {(r["g"], r["t"]): r["v"] for r in windows.backward_fill(df, ["v"], ["g"], "t").collect()}
+    assert [bf[("a", t)] for t in range(1, 7)] == [1.0, 1.0, 4.0, 4.0, 4.0, None]
+    assert bf[("b", 1)] is None
+
+
+def test_fills_match_brute_force_on_a_long_hot_group(spark):
+    rng = random.Random(3)
+    rows = [("hot", t, None if rng.random() < 0.7 else float(t)) for t in range(5_000)]
+    rows += [("one", 0, None), ("pair", 0, 2.0), ("pair", 1, None)]
+    df = spark.createDataFrame(rows, "g string, t int, v double")
+    series = {}
+    for g, t, v in sorted(rows):
+        series.setdefault(g, []).append(v)
+
+    def ffill(vs):
+        out, last = [], None
+        for v in vs:
+            last = v if v is not None else last
+            out.append(last)
+        return out
+
+    want_ff = {g: ffill(vs) for g, vs in series.items()}
+    want_bf = {g: ffill(vs[::-1])[::-1] for g, vs in series.items()}
+    want_ip = {g: _interpolated(vs) for g, vs in series.items()}
+    for op, want in ((windows.forward_fill, want_ff), (windows.backward_fill, want_bf),
+                     (windows.interpolate_by_position, want_ip)):
+        got = {}
+        for r in sorted(op(df, ["v"], ["g"], "t").collect(), key=lambda r: (r["g"], r["t"])):
+            got.setdefault(r["g"], []).append(r["v"])
+        for g in series:
+            assert got[g] == pytest.approx(want[g]), (op.__name__, g)
 
 
 def test_numbered_by_time_is_a_total_order(spark):
