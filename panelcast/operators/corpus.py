@@ -6,18 +6,20 @@ Documents are rows keyed by ``keys``. Tokens are exploded to one row per
 any size works and no word list is shipped inside a function. The SVD is
 MLlib's ``RowMatrix`` Gram matrix of sparse rows (one pass; its size is
 bounded by the vocabulary) followed by a local eigendecomposition; the
-row matrix is the one place an RDD is used.
+row matrix, read from stored sparse rows, is the one place MLlib's RDD-based
+API is used.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.mllib.linalg import Vectors
+from pyspark.mllib.util import MLUtils
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import normalize_words, with_bigrams, word_runs
+from panelcast.session import run_folder
 from panelcast.sources.tables import small_side
 
 
@@ -105,12 +107,20 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, keys: list[str], k: int =
     n_terms = len(terms)
     entries = weights.filter(F.col("term").isNotNull()).join(small_side(index), on="term")
     rows = entries.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("e"))
-    vectors = rows.select("e").rdd.map(
-        lambda r: Vectors.sparse(n_terms, [x["idx"] for x in r["e"]], [x["weight"] for x in r["e"]]))
+    # Each document's row is stored in LibSVM form (Spark's sparse-vector text
+    # format, 1-based indices, doubles written exactly) and read back as
+    # sparse vectors, so the vectors are built in the JVM, not row by row in
+    # Python.
+    pairs = F.transform(F.col("e"), lambda x: F.concat((x["idx"] + 1).cast("string"), F.lit(":"),
+                                                       x["weight"].cast("string")))
+    path = run_folder(spark, "svd-rows")
+    rows.select(F.concat_ws(" ", F.lit("0"), pairs).alias("value")).write.text(path)
+    vectors = spark.read.format("libsvm").option("numFeatures", str(n_terms)).load(path).select("features")
     # X'X has the vocabulary's size (at most max_features squared), whatever
     # the number of documents: one aggregation pass, then a local symmetric
     # eigendecomposition gives the right singular vectors.
-    gram = RowMatrix(vectors, numCols=n_terms).computeGramianMatrix().toArray()
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "features"), numCols=n_terms)
+    gram = matrix.computeGramianMatrix().toArray()
     eigvals, eigvecs = np.linalg.eigh(gram)
     order = np.argsort(eigvals)[::-1]
     sing = np.sqrt(np.clip(eigvals[order], 0.0, None))

@@ -104,13 +104,14 @@ def ingest_alarm_records(spark: SparkSession, source_dir: str, store_dir: str |
 def leakage_cutoff(rows: DataFrame, col: str = "start_ts", cutoff: str | None = None) -> DataFrame:
     """Rows whose ``col`` is at or before ``cutoff``; by default midnight of
     the newest ``col``, so a partly observed last day never enters training.
-    The default bound is one aggregate value, applied as a literal filter."""
+    The default bound is a scalar subquery: one aggregate, run once before the
+    filter."""
+    kind = rows.schema[col].dataType
     if cutoff is None:
-        newest = rows.select(F.date_trunc("day", F.max(col)).cast("string")).scalar()
-        if newest is None:
-            return rows
-        cutoff = newest
-    return rows.filter(F.col(col) <= F.lit(cutoff).cast(rows.schema[col].dataType))
+        bound = rows.select(F.date_trunc("day", F.max(col)).cast(kind)).scalar()
+    else:
+        bound = F.lit(cutoff).cast(kind)
+    return rows.filter(F.col(col) <= bound)
 
 
 def alarm_history_cutoff(spark: SparkSession, source_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -60,7 +60,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages and
-    retried tasks start from stored files rather than recomputing the plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in a new folder under the shared
+    checkpoint folder and continue from the stored files, so later stages and
+    retried tasks start from them rather than recomputing the plan.
+
+    The plan runs once (an eager RDD checkpoint runs it a second time to write
+    its files), and the stored table reads like any other: only the columns a
+    later stage needs, filters pushed into the scan, and file sizes for the
+    planner's broadcast and partitioning choices."""
+    path = run_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
