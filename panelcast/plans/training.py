@@ -394,7 +394,9 @@ def permutation_importance(spark: SparkSession, source_dir: str, repeats: int =
     feat = (F.col("job") % n_feat).cast("int")
     donors = ranked.select("job", "_bucket", F.col("_pos").alias("_draw"),
                            F.element_at("vals", feat + 1).alias("_donor"))
-    permuted = ranked.join(donors, on=["job", "_bucket", "_draw"]).select(
+    # Both sides hold one row per test row and job; the row count after the
+    # explode is invisible to the planner's size estimate, so never broadcast.
+    permuted = ranked.join(donors.hint("merge"), on=["job", "_bucket", "_draw"]).select(
         "job", "label", F.transform("vals", lambda x, j: F.when(j == feat, F.col("_donor")).otherwise(x)).alias("vals"))
     from pyspark.ml.functions import array_to_vector
     scored_perm = ML.positive_probability(model.transform(permuted.withColumn("raw_features", array_to_vector("vals"))))
