@@ -15,6 +15,7 @@ import json
 import os
 from collections import OrderedDict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,8 +43,10 @@ def vocabulary_file(path: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=2)
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """An encoding from the JSON text of a byte-level BPE tokenizer whose ids follow its merge order."""
+    """An encoding from the JSON text of a byte-level BPE tokenizer whose ids follow its merge order.
+    A worker process keeps it for its next tasks."""
     settings = json.loads(vocabulary)
     special = {t["content"]: t["id"] for t in settings["added_tokens"]}
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]  # these bytes stand for themselves
