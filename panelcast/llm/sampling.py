@@ -98,9 +98,11 @@ def edited_documents(documents: DataFrame) -> DataFrame:
     replaced by as many characters from the start of the next document, or all it has.
     Rows that share a key follow the same document; one text stands for a repeated next key."""
     order = following_documents(documents).select(F.col("key").alias("target"), F.col("next_key").alias("key"), "half", "next_hash")
-    heads = (documents.join(order, "key").where(F.xxhash64("text") == F.col("next_hash"))
-             .select("target", F.col("key").alias("next_key"), F.left("text", F.col("half").cast("int")).alias("head"))
-             .groupBy(F.col("target").alias("key")).agg(F.first("next_key").alias("next_key"), F.first("head").alias("head")))
+    # The hash is compared after the join, not as a part of its key, so that both joins share one shuffle of the texts.
+    head = F.when(F.xxhash64("text") == F.col("next_hash"), F.left("text", F.col("half").cast("int")))
+    heads = (documents.join(order, "key").select("target", F.col("key").alias("next_key"), head.alias("head"))
+             .groupBy(F.col("target").alias("key"))
+             .agg(F.first("next_key").alias("next_key"), F.first("head", ignorenulls=True).alias("head")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("head", half))
     return documents.join(heads, "key").select("key", "text", "next_key", edited.alias("edited"))
