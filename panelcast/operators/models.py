@@ -98,8 +98,11 @@ def logistic(weight_col: str | None, reg: float, max_iter: int = 2000, tol: floa
 
 # Reference hyper-parameters of the classifiers, mapped to their MLlib settings.
 FOREST_PRESET = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt"}
-BOOSTED_PRESET = {"stepSize": 0.01, "maxIter": 400, "maxDepth": 6, "minInstancesPerNode": 40,
-                  "validation_fraction": 0.2}
+# At this step size a round improves the loss by less than MLlib's default
+# tolerance, which would end training after one tree; with tolerance 0 it ends
+# only when a round no longer improves the loss on the validation rows.
+BOOSTED_PRESET = {"stepSize": 0.01, "maxIter": 400, "maxDepth": 6, "minInstancesPerNode": 40, "maxBins": 255,
+                  "validationTol": 0.0, "validation_fraction": 0.2}
 # MLlib's perceptron has no L2 penalty or validation-based stopping; a short
 # iteration budget stands in for early stopping.
 MLP_PRESET = {"hidden": 100, "maxIter": 40, "stepSize": 0.03}

@@ -84,9 +84,10 @@ def latest_channel_messages(spark: SparkSession, source_dir: str, channel: str =
     """The newest ``limit`` messages of a channel within local dates, returned
     oldest first with positions from 1. The top-k is taken per partition and
     merged, so no full sort of the channel happens."""
-    msgs = messages(spark, source_dir).filter(
-        (F.col("channel") == channel)
-        & F.to_date("ts").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date")))
+    # Copies of a message share its channel, so the channel is chosen in the scan, before copies are dropped.
+    dumps = read_table(spark, source_dir, "channel_messages").filter(F.col("channel") == channel)
+    msgs = clean_messages(dumps).filter(
+        F.to_date("ts").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date")))
     newest = msgs.orderBy(F.col("ts").desc(), F.col("message_id").desc()).limit(limit)
     w = Window.orderBy("ts", "message_id")
     return newest.select(F.row_number().over(w).cast("int").alias("position"), "message_id", "ts", "message")

@@ -57,7 +57,7 @@ def insert_ignore(spark: SparkSession, incoming: DataFrame, path: str, keys: lis
         added = new_rows.count()
         if added or existing is None:
             writer = new_rows.write.mode("append")
-            if partition_by:
+            if partition_by and added:  # without rows, partitions would leave no file that tells the columns
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
     finally:
