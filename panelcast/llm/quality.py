@@ -42,6 +42,8 @@ TRAINING_DOCUMENTS = 20_000
 REPORTED_WORDS = 5_000
 #: Rows of the weight table that words are hashed to.
 BUCKETS = 1 << 16
+#: Documents whose features are multiplied at once while the scorer is fitted.
+FIT_BLOCK = 1_000
 
 #: Lower-cases A-Z, keeps letters and non-ASCII bytes, and makes the rest a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -145,15 +147,22 @@ class LinearScorer:
     def fit(self, rows: list[np.ndarray], values: list[np.ndarray], target: np.ndarray, steps: int = 60, rate: float = 2.0,
             shrink: float = 1e-4) -> "LinearScorer":
         """Gradient steps with momentum towards the likely classes of the documents."""
-        starts = np.cumsum([0, *map(len, rows)])[:-1]
-        owner, flat, value = np.repeat(np.arange(len(rows)), [*map(len, rows)]), np.concatenate(rows), np.concatenate(values)
+        parts = []
+        for i in range(0, len(rows), FIT_BLOCK):  # the products of one block at a time are held in memory
+            own = rows[i:i + FIT_BLOCK]
+            sizes = [*map(len, own)]
+            parts.append((np.concatenate(own), np.concatenate(values[i:i + FIT_BLOCK]), np.cumsum([0, *sizes])[:-1],
+                          np.repeat(np.arange(len(own), dtype=np.int32), sizes), target[i:i + FIT_BLOCK]))
         speed = np.zeros_like(self.weights)
         for _ in range(steps):
-            score = np.add.reduceat(self.weights[flat] * value[:, None], starts)
-            score = np.exp(score - score.max(1, keepdims=True))
-            error = (score / score.sum(1, keepdims=True) - target) / len(rows)
-            slope = np.stack([np.bincount(flat, value * error[owner, c], len(self.weights)) for c in range(len(CLASSES))], 1)
-            speed = 0.9 * speed - rate * (slope + shrink * self.weights)
+            slope = shrink * self.weights
+            for flat, value, starts, owner, wanted in parts:
+                score = np.add.reduceat(self.weights[flat] * value[:, None], starts)
+                score = np.exp(score - score.max(1, keepdims=True))
+                error = (score / score.sum(1, keepdims=True) - wanted) / len(rows)
+                for c in range(len(CLASSES)):
+                    slope[:, c] += np.bincount(flat, value * error[owner, c], len(self.weights))
+            speed = 0.9 * speed - rate * slope
             self.weights += speed
         return self
 
