@@ -195,15 +195,17 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = TRA
     patterns = {tuple(r.votes): r["count"] for r in with_votes(documents.select("text"), reported).groupBy("votes").count().collect()}
     likely = fit_label_model(patterns)
 
-    @F.pandas_udf("rows array<int>, values array<float>")
+    @F.pandas_udf("rows binary, values binary")  # as bytes they take a tenth of the memory of lists on the driver
     def features(texts: pd.Series, votes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([LinearScorer.features(t, v) for t, v in zip(texts, votes)], columns=["rows", "values"])
+        found = (LinearScorer.features(t, v) for t, v in zip(texts, votes))
+        return pd.DataFrame([(rows.tobytes(), values.tobytes()) for rows, values in found], columns=["rows", "values"])
 
     chosen = with_votes(_sample(documents.select("text"), sample), reported)
-    table = chosen.select("votes", features("text", "votes").alias("f")).select("votes", "f.*").toPandas()
+    table = chosen.select("votes", features("text", "votes").alias("f")).select("votes", "f.*").collect()
     scorer = LinearScorer()
-    if len(table):
-        scorer.fit([*table["rows"]], [*table["values"]], np.array([likely[tuple(v)] for v in table["votes"]]))
+    if table:
+        scorer.fit([np.frombuffer(r["rows"], np.int32) for r in table], [np.frombuffer(r["values"], np.float32) for r in table],
+                   np.array([likely[tuple(r["votes"])] for r in table]))
     return QualityModel(scorer, reported)
 
 
