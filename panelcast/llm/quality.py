@@ -13,11 +13,11 @@ people have reported as toxic, since every language has its own.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLASSES = ("fit", "noisy", "abusive")
@@ -69,18 +69,19 @@ def measures(text: str | None, reported: frozenset[bytes]) -> tuple[float | None
             1 - len(zlib.compress(raw, 1)) / len(raw), known)
 
 
-def with_votes(documents: DataFrame, reported: list[str]) -> DataFrame:
-    """Adds ``votes``, the names of the labellers that do not abstain."""
+def with_votes(documents: DataFrame, reported: list[str], **more: Column) -> DataFrame:
+    """Adds ``votes``, the names of the labellers that do not abstain, and the
+    columns in ``more``. Python functions among those read the texts together with the labellers."""
     known = frozenset(w.encode() for w in reported)
 
     @F.pandas_udf(", ".join(f"{name} double" for name in MEASURES))
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([measures(t, known) for t in texts], columns=MEASURES)
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measures(t, known) for t in texts], columns=MEASURES)
 
-    measured = documents.drop("votes").select(F.struct("*").alias("row"), measure("text").alias("m")).select("row", "m.*")
+    measured = documents.drop("votes", *more).select(
+        F.struct("*").alias("row"), measure("text").alias("m"), *[column.alias(name) for name, column in more.items()])
     votes = F.array_compact(F.array(*[F.when(F.expr(rule), F.lit(name)) for name, (_, rule) in LABELLERS.items()]))
-    return measured.select("row.*", votes.alias("votes"))
+    return measured.select("row", "m.*", *more).select("row.*", votes.alias("votes"), *more)
 
 
 def fit_label_model(patterns: dict[tuple[str, ...], int], rounds: int = 100) -> dict[tuple[str, ...], np.ndarray]:
@@ -131,20 +132,31 @@ class LinearScorer:
         self.weights = np.zeros((BUCKETS + len(LABELLERS) + 1, len(CLASSES))) if weights is None else weights
 
     @staticmethod
-    def features(text: str | None, votes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def word_rows(text: str | None) -> np.ndarray:
+        """Rows of the weight table for the words of a text."""
+        return np.array([*{zlib.crc32(w) % BUCKETS for w in set((text or "").encode().translate(_LETTERS).split())}], np.int32)
+
+    @staticmethod
+    def features(words: np.ndarray, votes: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the weight table and their values; the last row is the same for all documents."""
-        words = {zlib.crc32(w) % BUCKETS for w in set((text or "").encode().translate(_LETTERS).split())}
         flags = [BUCKETS + i for i, name in enumerate(LABELLERS) if name in votes] + [BUCKETS + len(LABELLERS)]
         values = np.ones(len(words) + len(flags), np.float32)
         values[:len(words)] /= max(1, len(words)) ** 0.5
-        return np.array([*words, *flags], np.int32), values
+        return np.concatenate((words, np.array(flags, np.int32))), values
+
+    def word_score(self, text: str | None) -> np.ndarray:
+        """What the words of a text add to the score of each class."""
+        words = self.word_rows(text)
+        return self.weights[words].sum(0) / max(1, len(words)) ** 0.5
 
-    def likely(self, text: str | None, votes: Sequence[str]) -> np.ndarray:
-        rows, values = self.features(text, votes)
-        score = np.exp(values @ self.weights[rows] - np.max(values @ self.weights[rows]))
-        return score / score.sum()
+    def vote_score(self, kind: int, votes: str = "votes") -> Column:
+        """What the votes add to the score of a class, with what all documents have."""
+        total = F.lit(float(self.weights[-1, kind]))
+        for i, name in enumerate(LABELLERS):
+            total += F.when(F.array_contains(votes, name), float(self.weights[BUCKETS + i, kind])).otherwise(0.0)
+        return total
 
-    def fit(self, rows: list[np.ndarray], values: list[np.ndarray], target: np.ndarray, steps: int = 60, rate: float = 2.0,
+    def fit(self, rows: Sequence[np.ndarray], values: Sequence[np.ndarray], target: np.ndarray, steps: int = 60, rate: float = 2.0,
             shrink: float = 1e-4) -> "LinearScorer":
         """Gradient steps with momentum towards the likely classes of the documents."""
         parts = []
@@ -179,14 +191,17 @@ class QualityModel:
         texts give no reason to reject them."""
         scorer = self.scorer
 
-        @F.pandas_udf(", ".join(f"{name} double" for name in CLASSES))
-        def likely(texts: pd.Series, votes: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame([scorer.likely(t, v) for t, v in zip(texts, votes)], columns=CLASSES)
+        @F.pandas_udf("array<double>")
+        def word_scores(texts: pd.Series) -> pd.Series:
+            return pd.Series([scorer.word_score(t) for t in texts], dtype=object)
 
         own = [c for c in documents.columns if c not in (*CLASSES, "keep")]
         rows = documents.select(F.struct(*own).alias("row"), "text")
-        scored = with_votes(rows, self.reported).select("row", likely("text", "votes").alias("likely"))
-        return scored.select("row.*", "likely.*").withColumn("keep", F.col("fit") >= 0.5)
+        scored = with_votes(rows, self.reported, words=word_scores("text")).select(
+            "row", *[F.exp(F.col("words")[i] + scorer.vote_score(i)).alias(name) for i, name in enumerate(CLASSES)])
+        total = sum(F.col(name) for name in CLASSES)
+        return (scored.select("row.*", *[(F.col(name) / total).alias(name) for name in CLASSES])
+                .withColumn("keep", F.col("fit") >= 0.5))
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> QualityModel:
@@ -195,17 +210,16 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = TRA
     patterns = {tuple(r.votes): r["count"] for r in with_votes(documents.select("text"), reported).groupBy("votes").count().collect()}
     likely = fit_label_model(patterns)
 
-    @F.pandas_udf("rows binary, values binary")  # as bytes they take a tenth of the memory of lists on the driver
-    def features(texts: pd.Series, votes: pd.Series) -> pd.DataFrame:
-        found = (LinearScorer.features(t, v) for t, v in zip(texts, votes))
-        return pd.DataFrame([(rows.tobytes(), values.tobytes()) for rows, values in found], columns=["rows", "values"])
+    @F.pandas_udf("binary")  # as bytes they take a tenth of the memory of lists on the driver
+    def word_rows(texts: pd.Series) -> pd.Series:
+        return pd.Series([LinearScorer.word_rows(t).tobytes() for t in texts], dtype=object)
 
-    chosen = with_votes(_sample(documents.select("text"), sample), reported)
-    table = chosen.select("votes", features("text", "votes").alias("f")).select("votes", "f.*").collect()
+    chosen = with_votes(_sample(documents.select("text"), sample), reported, words=word_rows("text"))
+    table = chosen.select("votes", "words").collect()
     scorer = LinearScorer()
     if table:
-        scorer.fit([np.frombuffer(r["rows"], np.int32) for r in table], [np.frombuffer(r["values"], np.float32) for r in table],
-                   np.array([likely[tuple(r["votes"])] for r in table]))
+        rows, values = zip(*(scorer.features(np.frombuffer(r["words"], np.int32), r["votes"]) for r in table))
+        scorer.fit(rows, values, np.array([likely[tuple(r["votes"])] for r in table]))
     return QualityModel(scorer, reported)
 
 
