@@ -131,13 +131,13 @@ def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, radiu
     """One document of each group of near duplicates, the one with the smallest
     doc_id, with the columns it came with. Of rows that share that id, the one
     with the lowest fingerprint stays, once."""
-    marked = cut_lineage(
-        documents.select(F.struct("*").alias("row"), "doc_id", fingerprint("text", width).alias("fingerprint")))
-    kept = (near_duplicate_groups(marked.select("doc_id", "fingerprint"), radius)
+    marked = cut_lineage(documents.select(
+        F.struct("*").alias("row"), "doc_id", fingerprint("text", width).alias("fingerprint"), F.monotonically_increasing_id().alias("place")))
+    # Only the places of the rows to keep are worked out, so that texts move once at most.
+    kept = (near_duplicate_groups(marked.select("doc_id", "fingerprint", "place"), radius)
             .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("component").agg(F.min("fingerprint").alias("kept"), F.min("component_id").alias("kept_id")))
-    return (marked.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("fingerprint") == F.col("kept")))
-            .dropDuplicates(["doc_id", "fingerprint"]).select("row.*"))
+            .groupBy("component").agg(F.min(F.struct("fingerprint", "place")).alias("first")).select("first.place"))
+    return marked.join(cut_lineage(kept), "place", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
