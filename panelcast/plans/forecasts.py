@@ -89,6 +89,20 @@ def forecast_mean_squared_error(spark: SparkSession, source_dir: str) -> DataFra
     return M.mean_squared_error(labelled_forecasts(spark, source_dir), ["model_version", "date"])
 
 
+def forecast_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether scores can be read as probabilities: per model version and tenth of
+    the score range, the mean score against the share of hours with an alarm.
+    Scores outside 0 to 1 count in the outer bands; empty bands have no means."""
+    band = sum((F.col("score") >= b / 10).cast("int") for b in range(1, 10))
+    cells = (labelled_forecasts(spark, source_dir).where("not isnan(score)").groupBy("model_version", band.alias("band"))
+             .agg(F.count("*").alias("forecasts"), F.avg("score").alias("mean_score"), F.avg("label").alias("active_rate")))
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", F.struct("forecasts", "mean_score", "active_rate"))))
+    every = cells.groupBy("model_version").agg(by_band.alias("cells")).select(
+        "model_version", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("band"), "cells")
+    found = every.withColumn("cell", F.try_element_at("cells", "band")).select("model_version", "band", "cell.*")
+    return found.na.fill(0, ["forecasts"]).withColumn("gap", F.col("mean_score") - F.col("active_rate"))
+
+
 def forecast_pr_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precision and recall at every distinct score used as threshold."""
     return M.pr_curve(labelled_forecasts(spark, source_dir), ["model_version"])
@@ -292,6 +306,15 @@ FORECAST_MEAN_SQUARED_ERROR_SQL = "WITH " + FORECAST_PAIRS_CTE + """
 SELECT model_version, date, count(*) AS n, avg((label - score) * (label - score)) AS mse
 FROM pairs GROUP BY model_version, date"""
 
+FORECAST_CALIBRATION_SQL = "WITH " + FORECAST_PAIRS_CTE + """,
+s AS (SELECT model_version, score, label, CASE WHEN score >= 0.9 THEN 9 WHEN score >= 0.8 THEN 8 WHEN score >= 0.7 THEN 7
+             WHEN score >= 0.6 THEN 6 WHEN score >= 0.5 THEN 5 WHEN score >= 0.4 THEN 4 WHEN score >= 0.3 THEN 3
+             WHEN score >= 0.2 THEN 2 WHEN score >= 0.1 THEN 1 ELSE 0 END AS band FROM pairs WHERE NOT isnan(score)),
+b AS (SELECT * FROM (SELECT DISTINCT model_version FROM s), range(10) r(band))
+SELECT b.model_version, b.band::INT AS band, count(s.score) AS forecasts, avg(s.score) AS mean_score, avg(s.label) AS active_rate,
+       avg(s.score) - avg(s.label) AS gap
+FROM b LEFT JOIN s ON s.band = b.band AND s.model_version IS NOT DISTINCT FROM b.model_version GROUP BY b.model_version, b.band"""
+
 _PR_CTE = """,
 s AS (SELECT model_version, score, count(*) FILTER (WHERE label = 1) AS pos,
              count(*) FILTER (WHERE label = 0) AS neg FROM pairs GROUP BY ALL),

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows
-from panelcast.plans import alarms, forecasts, messages, panels, profiles, reports, training, weather
+from panelcast.plans import alarms, forecasts, messages, oblasts, panels, profiles, reports, training, weather
 from panelcast.streaming import feeds
 
 PAIRS = {
@@ -33,6 +33,9 @@ PAIRS = {
     "evaluate_forecast_day": (forecasts.evaluate_forecast_day, forecasts.EVALUATE_FORECAST_DAY_SQL),
     "forecast_roc_auc": (forecasts.forecast_roc_auc, forecasts.FORECAST_ROC_AUC_SQL),
     "forecast_mean_squared_error": (forecasts.forecast_mean_squared_error, forecasts.FORECAST_MEAN_SQUARED_ERROR_SQL),
+    "forecast_calibration": (forecasts.forecast_calibration, forecasts.FORECAST_CALIBRATION_SQL),
+    "oblast_alarm_episodes": (oblasts.oblast_alarm_episodes, oblasts.OBLAST_ALARM_EPISODES_SQL),
+    "oblast_alarm_lead": (oblasts.oblast_alarm_lead, oblasts.OBLAST_ALARM_LEAD_SQL),
     "forecast_pr_curve": (forecasts.forecast_pr_curve, forecasts.FORECAST_PR_CURVE_SQL),
     "best_f1_threshold": (forecasts.best_f1_threshold, forecasts.BEST_F1_THRESHOLD_SQL),
     "precision_floor_threshold": (forecasts.precision_floor_threshold, forecasts.PRECISION_FLOOR_THRESHOLD_SQL),
