@@ -136,6 +136,23 @@ def daily_extremes_check(spark: SparkSession, source_dir: str) -> DataFrame:
                                        "tempmin", "hourly_min")
 
 
+def correct_readings(hours: DataFrame, corrections: DataFrame, columns: tuple[str, ...] = ("temp", "pressure")) -> DataFrame:
+    """Weather hours with a table of corrections (location_uid, ts, column, value)
+    applied, and the day's temperature extremes worked out anew.
+
+    A correction overwrites only the cell it names, with null too; ``corrected``
+    counts the cells overwritten in a row. Of several corrections of one cell
+    the greatest value counts; those of missing rows or other columns do nothing."""
+    key = ["location_uid", "ts"]
+    fixes = corrections.groupBy(*key).agg(
+        *[F.max(F.when(F.col("column") == c, F.struct("value"))).alias(f"_{c}") for c in columns])
+    given = hours.select(*key, *columns).join(fixes, key, "left")
+    fixed = given.select(*key, *[F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.value")).otherwise(F.col(c)).alias(c) for c in columns],
+                         sum(F.col(f"_{c}").isNotNull().cast("int") for c in columns).alias("corrected"))
+    day = Window.partitionBy("location_uid", F.to_date("ts"))
+    return fixed.select(*key, *columns, F.max("temp").over(day).alias("tempmax"), F.min("temp").over(day).alias("tempmin"), "corrected")
+
+
 def weather_outlier_context(spark: SparkSession, source_dir: str, before: int = 3, after: int = 3) -> DataFrame:
     """Each suspect reading (|temp| > 60 or pressure 0) with the rows from
     ``before`` rows before to ``after`` rows after it at the same location."""

@@ -342,3 +342,17 @@ def test_leakage_cutoff_keeps_rows_up_to_the_last_midnight(spark):
     assert kept == [0, 2, 5]
     fixed = sorted(r["id"] for r in leakage_cutoff(df, cutoff="2024-04-02 00:00:00").collect())
     assert fixed == [5]
+
+
+def test_corrections_change_only_their_cells(spark):
+    from panelcast.plans.weather import correct_readings
+    hours = spark.sql("""SELECT * FROM VALUES (1L, timestamp_ntz'2024-03-01 00:00:00', 99.9D, 1000D),
+        (1L, timestamp_ntz'2024-03-01 01:00:00', 4D, 0D), (1L, timestamp_ntz'2024-03-02 00:00:00', null, 1001D)
+        AS t(location_uid, ts, temp, pressure)""")
+    fixes = spark.sql("""SELECT * FROM VALUES (1L, timestamp_ntz'2024-03-01 00:00:00', 'temp', 2D),
+        (1L, timestamp_ntz'2024-03-01 01:00:00', 'pressure', null), (2L, timestamp_ntz'2024-03-01 00:00:00', 'temp', 7D)
+        AS t(location_uid, ts, column, value)""")
+    once = correct_readings(hours, fixes)
+    rows = [tuple(r)[2:] for r in once.orderBy("ts").collect()]
+    assert rows == [(2.0, 1000.0, 4.0, 2.0, 1), (4.0, None, 4.0, 2.0, 1), (None, 1001.0, None, None, 0)]
+    assert [tuple(r)[2:] for r in correct_readings(once, fixes.union(fixes)).orderBy("ts").collect()] == rows
