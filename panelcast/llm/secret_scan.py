@@ -122,24 +122,52 @@ def _within_base64(text: str, outer: Place) -> Iterator[tuple[str, Place]]:
             yield decoded, lambda start, end, at=m.span(): outer(*at)
 
 
+def _parts(text: str) -> Iterator[tuple[str, Place, Callable]]:
+    """The text without escapes, and what the base64 runs in it hold."""
+    for unwrap in (_without_escapes, _within_base64):
+        for inner, place in unwrap(text, lambda start, end: (start, end)):
+            yield inner, place, _parts
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, plain) by start, then kind; ``plain`` finds stand in
     the text as it is, the others in an encoded part that start and end enclose.
-    Layers already seen are not read again, so data that unpacks to itself ends."""
+    Each different layer is read once, and its finds are placed wherever it occurs."""
     text = text or ""
-    found = {span: True for span in scan(text)}
-    work: list[tuple[str, Place]] = [(text, lambda start, end: (start, end))]
-    seen = {hash(text)}
+    plain, root = set(scan(text)), (_parts, hash(text))
+    finds, uses, seen = {root: set(plain)}, {root: []}, {root}
+    work = [[root, _parts(text), True]]  # layer, what is in it, whether it has or may get finds
     while work:
-        layer, place = work.pop()
-        for unwrap in (_without_escapes, _within_base64):
-            for inner, inner_place in unwrap(layer, place):
-                if hash(inner) not in seen:
-                    seen.add(hash(inner))
-                    for kind, start, end in scan(inner):
-                        found.setdefault((kind, *inner_place(start, end)), False)
-                    work.append((inner, inner_place))
-    return [(KINDS[k], start, end, plain) for (k, start, end), plain in sorted(found.items(), key=lambda x: (x[0][1], x[0][0], x[0][2]))]
+        outer, inners, _ = work[-1]
+        inner, place, unwrap = next(inners, (None, None, None))
+        if unwrap is None:
+            _, _, telling = work.pop()
+            if telling and work:
+                work[-1][2] = True
+            elif not telling:
+                del uses[outer]
+            continue
+        name = (unwrap, hash(inner))
+        if name not in seen:
+            seen.add(name)
+            uses[name] = [(outer, place)]
+            own = set(scan(inner))
+            if own:
+                finds[name] = own
+            work.append([name, unwrap(inner), bool(own)])
+        elif name in uses:
+            uses[name].append((outer, place))
+            work[-1][2] = True
+    spread = [(name, find) for name, own in finds.items() for find in own]
+    while spread:
+        name, (kind, start, end) = spread.pop()
+        for outer, place in uses[name]:
+            find = (kind, *place(start, end))
+            own = finds.setdefault(outer, set())
+            if find not in own:
+                own.add(find)
+                spread.append((outer, find))
+    return [(KINDS[k], start, end, (k, start, end) in plain) for k, start, end in sorted(finds[root], key=lambda x: (x[1], x[0], x[2]))]
 
 
 def masked(text: str | None) -> str | None:

@@ -49,6 +49,18 @@ def test_data_that_unpacks_to_itself_or_to_much_ends():
     assert kinds("%zz \\u12 %" + "QUJD" * 5 + "=") == []
 
 
+def places(text, kind="access"):
+    return [text[a:b] for k, a, b, _ in secrets.secret_spans(text) if k == kind]
+
+
+def test_every_copy_of_an_encoded_secret_is_found():
+    inner = base64.b64encode(f"id {KEY} end".encode()).decode()
+    nested = base64.b64encode(f"{inner} and {inner}".encode()).decode()
+    text = f"{inner} then {inner}, {nested}\n{nested}"
+    assert places(text) == [inner, inner, nested, nested]
+    assert secrets.masked(text) == "[secret] then [secret], [secret]\n[secret]"
+
+
 def test_columns(spark):
     rows = [(1, f"a {LINE} b", "x"), (1, f"a {LINE} b", "x"), (2, None, None), (3, "", "y"), (4, "word " * 50_000, "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, found string")
