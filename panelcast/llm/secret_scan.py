@@ -9,15 +9,14 @@ encoded form stands in the original text.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
-import codecs
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,13 +28,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64, also wrapped: the lines after the first hold nothing else, but for quotes and comment signs around them.
+BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:[ \t"'\\]*+\r?\n[ \t"'#>*]*+[A-Za-z0-9+/_-]++(?![ \t]+[^\s"'\\]))*+={0,2}+""")
+LINE, SEPARATOR = re.compile(r"[A-Za-z0-9+/_-]+"), re.compile(r"[+/]")
+#: What a decoded text has if there is a secret or an encoded part in it.
+TELLING = re.compile(r"password|passwd|secret|token|api_?key|AKIA|%[0-9a-f]{2}|\\u[0-9a-f]{4}|[a-z0-9+/_-]{16}", re.A | re.I)
 #: First bytes of compressed data and what unpacks it.
-PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(47)), (b"\x78\x01", zlib.decompressobj), (b"\x78\x5e", zlib.decompressobj),
-          (b"\x78\x9c", zlib.decompressobj), (b"\x78\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
-          (b"\xfd7zXZ", lzma.LZMADecompressor))
-#: Characters of unpacked data scanned at once, and how many of them the next piece sees again.
-PIECE, OVERLAP = 1 << 22, 1 << 12
+PACKED = re.compile(rb"\x1f\x8b|x[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ")
+UNPACKERS = {b"\x1f\x8b": lambda: zlib.decompressobj(47), b"BZ": bz2.BZ2Decompressor, b"\xfd7": lzma.LZMADecompressor,
+             **dict.fromkeys((b"x\x01", b"x\x5e", b"x\x9c", b"x\xda"), zlib.decompressobj)}
+#: Characters of unpacked data scanned at once, how many of them the next piece sees again, and bytes unpacked at once.
+PIECE, OVERLAP, FED = 1 << 22, 1 << 12, 1 << 16
 
 SPANS = "array<struct<kind: string, start: long, stop: long, plain: boolean>>"
 Place = Callable[[int, int], tuple[int, int]]
@@ -86,47 +89,100 @@ def _without_escapes(text: str, outer: Place) -> Iterator[tuple[str, Place]]:
     yield "".join(parts), place
 
 
-def _unpacked(data: bytes) -> Iterator[str]:
-    """Text in decoded bytes: as it is, or unpacked piece by piece; nothing if it is neither."""
-    unpack = next((make for magic, make in PACKED if data.startswith(magic)), None)
-    if unpack is None:
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
+def _pieces(chunks: Iterator[bytes]) -> Iterator[str]:
+    """Unpacked data as texts that overlap."""
+    tail = ""
+    for chunk in chunks:
+        text = tail + chunk.decode("latin-1")
+        yield text
+        tail = text[-OVERLAP:]
+
+
+class _Unpacker:
+    """Unpacks the stream in ``data`` from ``start``; ``end`` is where it ends."""
+
+    def __init__(self, data: bytes, start: int):
+        self.data, self.start, self.end, self.whole = data, start, start, False
+
+    def chunks(self) -> Iterator[bytes]:
+        at = self.start
+        if magic := PACKED.match(self.data, at):
+            unpacker, rest, chunk, self.whole = UNPACKERS[magic[0][:2]](), b"", b"", False
+            try:
+                while not unpacker.eof:
+                    if not rest and len(chunk) < PIECE and getattr(unpacker, "needs_input", True):
+                        rest, at = self.data[at:at + FED], at + FED
+                        if not rest:
+                            break
+                    chunk = unpacker.decompress(rest, PIECE)
+                    rest = getattr(unpacker, "unconsumed_tail", b"")
+                    if chunk:
+                        yield chunk
+            except (zlib.error, OSError, EOFError, lzma.LZMAError):
+                pass  # broken data: what came before the break has been given
+            self.end = min(at, len(self.data))
+            if unpacker.eof:
+                self.end -= len(unpacker.unused_data)
+                self.whole = True
             return
-        if re.sub(r"[\t\n\r]", " ", text).isprintable():
-            yield text
-        return
-    unpacker, decode, tail = unpack(), codecs.getincrementaldecoder("utf-8")("replace").decode, ""
-    try:
-        while not unpacker.eof:
-            piece = unpacker.decompress(data, PIECE)
-            data = getattr(unpacker, "unconsumed_tail", b"")
-            if not piece and not data:
-                break
-            text = tail + decode(piece)
-            yield text
-            tail = text[-OVERLAP:]
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return  # broken data: what came before the break has been given
-
-
-def _within_base64(text: str, outer: Place) -> Iterator[tuple[str, Place]]:
-    for m in BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        for decoded in _unpacked(data):
-            yield decoded, lambda start, end, at=m.span(): outer(*at)
+
+
+def _readable(data: bytes, at: int) -> bool:
+    """Whether the next bytes are text, but for one sign at most."""
+    return sum(c == "\ufffd" or c < " " and c not in "\t\n\r" for c in data[at:at + 12].decode(errors="replace")) < 2
+
+
+def _decoded(run: str) -> Iterator[tuple[str, Place, Callable]]:
+    """What a base64 run holds. Words or a path may stand before the encoded part,
+    so it is read from each of the first four characters, and packed data is looked for everywhere."""
+    body, lines, origins, starts, size = run.rstrip("="), [], [], [], 0
+    for line in LINE.finditer(body):
+        lines.append(line[0])
+        origins.append(line.start())
+        starts.append(size)
+        size += len(line[0])
+    joined = "".join(lines).replace("-", "+").replace("_", "/")
+
+    def at(i: int) -> int:
+        line = bisect_right(starts, i) - 1
+        return origins[line] + i - starts[line]
+
+    def span(first: int, stop: int) -> tuple[int, int]:
+        return at(first), len(run) if stop >= size else at(stop - 1) + 1
+
+    for shift in range(4):
+        part = joined[shift:len(joined) - ((len(joined) - shift) % 4 == 1)]
+        data = binascii.a2b_base64(part + "=" * (-len(part) % 4))
+
+        def place(start: int, end: int, shift: int = shift, data: bytes = data) -> tuple[int, int]:
+            """The lines that a find touches, without words or paths that are joined to them."""
+            first, stop = shift + start * 4 // 3, min(size, shift + (end * 4 + 2) // 3)
+            line, last = bisect_right(starts, first) - 1, bisect_right(starts, stop - 1)
+            left, right = starts[line], starts[last] if last < len(starts) else size
+            befores = chain([left], (m.end() for m in SEPARATOR.finditer(joined, left, first)))
+            afters = chain([right], (i for i in range(right - 1, stop - 1, -1) if joined[i] in "+/"))
+            first = next((i for i in befores if _readable(data, max(0, i - shift + 3) // 4 * 3)), first)
+            stop = next((i for i in afters if _readable(data, max(0, (i - shift) * 3 // 4 - 12))), stop)
+            return span(first, stop)
+
+        text = data.decode("latin-1")
+        if TELLING.search(text):
+            yield text, place, _parts
+        found = PACKED.search(data)
+        while found:
+            packed = _Unpacker(data, found.start())
+            for piece in _pieces(packed.chunks()):
+                if TELLING.search(piece):
+                    yield piece, lambda start, end, p=packed, s=shift: span(s + p.start * 4 // 3, s + (p.end * 4 + 2) // 3), _parts
+            found = PACKED.search(data, packed.end if packed.whole else found.start() + 1)
 
 
 def _parts(text: str) -> Iterator[tuple[str, Place, Callable]]:
-    """The text without escapes, and what the base64 runs in it hold."""
-    for unwrap in (_without_escapes, _within_base64):
-        for inner, place in unwrap(text, lambda start, end: (start, end)):
-            yield inner, place, _parts
+    """The text without escapes, and the base64 runs in it."""
+    for inner, place in _without_escapes(text, lambda start, end: (start, end)):
+        yield inner, place, _parts
+    for m in BASE64.finditer(text):
+        yield m[0], lambda start, end, at=m.start(): (at + start, at + end), _decoded
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
@@ -151,7 +207,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         if name not in seen:
             seen.add(name)
             uses[name] = [(outer, place)]
-            own = set(scan(inner))
+            own = set(scan(inner)) if unwrap is _parts else set()
             if own:
                 finds[name] = own
             work.append([name, unwrap(inner), bool(own)])

@@ -1,7 +1,10 @@
 """All credentials here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
+import lzma
+import random
 import re
 import urllib.parse
 import zlib
@@ -61,6 +64,35 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secrets.masked(text) == "[secret] then [secret], [secret]\n[secret]"
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+@pytest.mark.parametrize("width", [64, 70, 76])
+def test_wrapped_base64(pack, width):
+    rng = random.Random(1)
+    words = " ".join(str(rng.random()) for _ in range(40))
+    for shift in range(0, 60, 7):
+        whole = base64.b64encode(pack(f"{words}{' ' * shift}{KEY} {words}".encode())).decode()
+        for end in ("\n", "\r\n", "\n    ", "\n# "):
+            text = "See below:\n" + end.join(whole[i:i + width] for i in range(0, len(whole), width)) + "\nand so on"
+            assert len(places(text)) == 1
+            left = secrets.masked(text)
+            assert left.startswith("See below:\n") and left.endswith("\nand so on") and not places(left)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("before", ["https://host.com/files/", "a/", "key-", "some_name_", "x/yz/"])
+def test_base64_after_a_path_or_word(before, pack):
+    inner = base64.b64encode(pack(f"id {KEY} end".encode())).decode()
+    found = places(before + inner)
+    assert len(found) == 1 and found[0].endswith(inner)
+
+
+@pytest.mark.parametrize("odd", ["\u00a0".encode(), b"\xef\xbb\xbf", "\u200d".encode(), b"\0", b"\xff"])
+def test_decoded_text_with_odd_bytes(odd):
+    for data in (odd + f"id {KEY} end".encode(), f"id {KEY} end".encode() + odd, b"some " + odd + f" {KEY}".encode()):
+        inner = base64.b64encode(data).decode()
+        assert places(f"so {inner} it is") == [inner]
+
+
 def test_columns(spark):
     rows = [(1, f"a {LINE} b", "x"), (1, f"a {LINE} b", "x"), (2, None, None), (3, "", "y"), (4, "word " * 50_000, "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, found string")
