@@ -31,6 +31,8 @@ ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 #: Base64, also wrapped: the lines after the first hold nothing else, but for quotes and comment signs around them.
 BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:[ \t"'\\]*+\r?\n[ \t"'#>*]*+[A-Za-z0-9+/_-]++(?![ \t]+[^\s"'\\]))*+={0,2}+""")
 LINE, SEPARATOR = re.compile(r"[A-Za-z0-9+/_-]+"), re.compile(r"[+/]")
+#: The end of a text, read backwards, that may be the beginning of an encoded part.
+UNFINISHED = re.compile(r"""(?:[A-Za-z0-9+/_=%-]++|[ \t"'#>*]*+\n[ \t\r"'\\]*+|\\)*+""")
 #: What a decoded text has if there is a secret or an encoded part in it.
 TELLING = re.compile(r"password|passwd|secret|token|api_?key|AKIA|%[0-9a-f]{2}|\\u[0-9a-f]{4}|[a-z0-9+/_-]{16}", re.A | re.I)
 #: First bytes of compressed data and what unpacks it.
@@ -90,23 +92,31 @@ def _without_escapes(text: str, outer: Place) -> Iterator[tuple[str, Place]]:
 
 
 def _pieces(chunks: Iterator[bytes]) -> Iterator[str]:
-    """Unpacked data as texts that overlap."""
-    tail = ""
+    """Unpacked data as texts of about PIECE characters. An encoded part that a
+    text would cut goes whole into the next one, however long it is."""
+    held: list[str] = []
     for chunk in chunks:
-        text = tail + chunk.decode("latin-1")
-        yield text
-        tail = text[-OVERLAP:]
+        text = chunk.decode("latin-1")
+        open_from = len(text) - UNFINISHED.match(text[::-1]).end()
+        if open_from:
+            text = "".join(held) + text
+            open_from += len(text) - len(chunk)
+            yield text[:open_from]
+            held = [text[max(0, open_from - OVERLAP):]]
+        else:
+            held.append(text)
+    yield "".join(held)
 
 
 class _Unpacker:
-    """Unpacks the stream in ``data`` from ``start``; ``end`` is where it ends."""
+    """Unpacks the streams that follow each other in ``data`` from ``start``; ``end`` is where they end."""
 
     def __init__(self, data: bytes, start: int):
         self.data, self.start, self.end, self.whole = data, start, start, False
 
     def chunks(self) -> Iterator[bytes]:
         at = self.start
-        if magic := PACKED.match(self.data, at):
+        while magic := PACKED.match(self.data, at):
             unpacker, rest, chunk, self.whole = UNPACKERS[magic[0][:2]](), b"", b"", False
             try:
                 while not unpacker.eof:
@@ -121,10 +131,12 @@ class _Unpacker:
             except (zlib.error, OSError, EOFError, lzma.LZMAError):
                 pass  # broken data: what came before the break has been given
             self.end = min(at, len(self.data))
-            if unpacker.eof:
-                self.end -= len(unpacker.unused_data)
-                self.whole = True
-            return
+            if not unpacker.eof:
+                return
+            self.end -= len(unpacker.unused_data)
+            self.whole, at = True, self.end
+            while self.data[at:at + 1] == b"\0":  # streams may be padded
+                at += 1
 
 
 def _readable(data: bytes, at: int) -> bool:

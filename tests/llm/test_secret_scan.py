@@ -93,6 +93,23 @@ def test_decoded_text_with_odd_bytes(odd):
         assert places(f"so {inner} it is") == [inner]
 
 
+def test_encoded_parts_of_any_length_inside_unpacked_data():
+    noise = random.Random(1).randbytes(2_200_000).hex().upper()  # upper case: no finds of its own
+    inside = base64.b64encode(f"{noise} {KEY} ".encode()).decode()
+    large = base64.b64encode(gzip.compress(f"some words, {inside}".encode(), 1)).decode()
+    assert places(large) == [large]
+    short = base64.b64encode(f"id {KEY} end".encode()).decode()
+    for back in range(3, len(short), 13):
+        crossing = base64.b64encode(zlib.compress(b"." * (secrets.PIECE - back) + short.encode() + b"." * 9_000)).decode()
+        assert places(crossing) == [crossing]
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lzma.compress])
+def test_joined_streams(pack):
+    joined = base64.b64encode(pack(b"first ") + pack(b"second " + KEY[:9].encode()) + pack(KEY[9:].encode())).decode()
+    assert places(joined) == [joined]
+
+
 def test_columns(spark):
     rows = [(1, f"a {LINE} b", "x"), (1, f"a {LINE} b", "x"), (2, None, None), (3, "", "y"), (4, "word " * 50_000, "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, found string")
