@@ -104,16 +104,22 @@ def fit_label_model(patterns: dict[tuple[str, ...], int], rounds: int = 100) ->
     return dict(zip(patterns, likely))
 
 
-def _sample(documents: DataFrame, size: int) -> DataFrame:
-    """About ``size`` of the documents, the same ones each time; equal texts go together."""
-    share = min(1.0, size / max(1, documents.count()))
-    return documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+def _sample(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """The rows with about ``size`` of the different values of a column, the same ones each time."""
+    key = F.xxhash64(column)
+    different = rows.agg(F.approx_count_distinct(key)).first()[0]
+    return rows if different <= size else rows.where(key < F.lit(-(1 << 63) + (size << 64) // different))
+
+
+def sample_texts(documents: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the different texts, each once with the number of its ``copies``."""
+    return _sample(documents.select("text"), "text", size).groupBy("text").agg(F.count("*").alias("copies"))
 
 
 def learn_reported_words(documents: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS, most: int = REPORTED_WORDS) -> list[str]:
     """Words found in five or more different toxic documents and hardly ever in others,
     from documents with labels (doc_id, toxic)."""
-    marked = _sample(labels.where("toxic is not null").dropDuplicates(["doc_id"]).withColumn("text", F.col("doc_id").cast("string")), sample)
+    marked = _sample(labels.where("toxic is not null").dropDuplicates(["doc_id"]), "doc_id", sample)
     texts = documents.select("doc_id", "text").join(marked.select("doc_id", "toxic"), "doc_id").where("text is not null")
     words = (texts.groupBy(F.xxhash64("text")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
              .select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")))
@@ -157,21 +163,22 @@ class LinearScorer:
         return total
 
     def fit(self, rows: Sequence[np.ndarray], values: Sequence[np.ndarray], target: np.ndarray, steps: int = 60, rate: float = 2.0,
-            shrink: float = 1e-4) -> "LinearScorer":
-        """Gradient steps with momentum towards the likely classes of the documents."""
+            shrink: float = 1e-4, weight: np.ndarray | None = None) -> "LinearScorer":
+        """Gradient steps with momentum towards the likely classes of the documents, which weigh the same if no weights are given."""
+        share = np.full(len(rows), 1 / len(rows)) if weight is None else weight / weight.sum()
         parts = []
         for i in range(0, len(rows), FIT_BLOCK):  # the products of one block at a time are held in memory
             own = rows[i:i + FIT_BLOCK]
             sizes = [*map(len, own)]
             parts.append((np.concatenate(own), np.concatenate(values[i:i + FIT_BLOCK]), np.cumsum([0, *sizes])[:-1],
-                          np.repeat(np.arange(len(own), dtype=np.int32), sizes), target[i:i + FIT_BLOCK]))
+                          np.repeat(np.arange(len(own), dtype=np.int32), sizes), target[i:i + FIT_BLOCK], share[i:i + FIT_BLOCK, None]))
         speed = np.zeros_like(self.weights)
         for _ in range(steps):
             slope = shrink * self.weights
-            for flat, value, starts, owner, wanted in parts:
+            for flat, value, starts, owner, wanted, part in parts:
                 score = np.add.reduceat(self.weights[flat] * value[:, None], starts)
                 score = np.exp(score - score.max(1, keepdims=True))
-                error = (score / score.sum(1, keepdims=True) - wanted) / len(rows)
+                error = (score / score.sum(1, keepdims=True) - wanted) * part
                 for c in range(len(CLASSES)):
                     slope[:, c] += np.bincount(flat, value * error[owner, c], len(self.weights))
             speed = 0.9 * speed - rate * slope
@@ -205,7 +212,8 @@ class QualityModel:
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Learns from the votes on all documents, and from about ``sample`` documents with their likely classes."""
+    """Learns from the votes on all documents, and from about ``sample`` different texts with their likely classes.
+    Copies of a text add to its weight by the logarithm of their number, so that one found everywhere does not outweigh the others."""
     reported = learn_reported_words(documents, labels, sample)
     patterns = {tuple(r.votes): r["count"] for r in with_votes(documents.select("text"), reported).groupBy("votes").count().collect()}
     likely = fit_label_model(patterns)
@@ -214,12 +222,13 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = TRA
     def word_rows(texts: pd.Series) -> pd.Series:
         return pd.Series([LinearScorer.word_rows(t).tobytes() for t in texts], dtype=object)
 
-    chosen = with_votes(_sample(documents.select("text"), sample), reported, words=word_rows("text"))
-    table = chosen.select("votes", "words").collect()
+    chosen = with_votes(sample_texts(documents, sample), reported, words=word_rows("text"))
+    table = chosen.select("votes", "words", "copies").collect()
     scorer = LinearScorer()
     if table:
         rows, values = zip(*(scorer.features(np.frombuffer(r["words"], np.int32), r["votes"]) for r in table))
-        scorer.fit(rows, values, np.array([likely[tuple(r["votes"])] for r in table]))
+        scorer.fit(rows, values, np.array([likely[tuple(r["votes"])] for r in table]),
+                   weight=1 + np.log([r["copies"] for r in table]))
     return QualityModel(scorer, reported)
 
 

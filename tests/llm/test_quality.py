@@ -43,6 +43,15 @@ def test_held_out_documents(spark):
     assert len(wrong) < 6 and all(r.keep for r in out if r.doc_id is None or r.doc_id >= 1000)
 
 
+def test_sample_holds_each_text_once(spark):
+    """A third of the rows have no text, a third the same one."""
+    df = spark.range(30_000).selectExpr("id as doc_id", "case id % 3 when 0 then null when 1 then 'same' else concat('text ', id) end as text")
+    rows = q.sample_texts(df, 1_000).collect()
+    assert 800 < len(rows) < 1_200 and len({r.text for r in rows}) == len(rows)
+    whole = {r.text: r.copies for r in q.sample_texts(df, 20_000).collect()}
+    assert len(whole) == 10_002 and whole[None] == whole["same"] == 10_000
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = q.fit_quality_model(empty, spark.createDataFrame([], "doc_id long, toxic int"))
