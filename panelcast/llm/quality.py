@@ -12,6 +12,7 @@ people have reported as toxic, since every language has its own.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Sequence
 
@@ -31,11 +32,14 @@ LABELLERS = {
     "compressible": ("noisy", "redundancy >= 0.7"),
     "reported word": ("abusive", "reported >= 1"),
     "reported words": ("abusive", "reported >= 2"),
-    "ordinary": ("fit", "signs < 0.07 and marked < 0.1 and capitals < 0.2 and repeated < 0.1 and redundancy < 0.65 and reported = 0"),
+    "ordinary": ("fit", "signs < 0.07 and coalesce(marked, 0) < 0.1 and capitals < 0.2 and coalesce(repeated, 0) < 0.1 and redundancy < 0.65"
+                 " and reported = 0"),
     "short": ("fit", "signs is null and reported = 0"),
 }
-#: Texts of fewer words are too short for shares to say much; only reported words count in them.
-SHORT_WORDS = 12
+#: Texts of fewer words and characters are too short for shares to say much; only reported words count in them.
+SHORT_WORDS, SHORT_CHARS = 12, 100
+#: Some scripts have no spaces between words: there, pieces of so many characters stand for words.
+UNSPACED = r"(?=([\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]{2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{4}))"
 
 #: Documents that the scorer and the list of reported words are fitted on, at most about so many; and the length of that list.
 TRAINING_DOCUMENTS = 20_000
@@ -49,23 +53,33 @@ FIT_BLOCK = 1_000
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 _KIND = np.array([0 if 65 <= b <= 90 else 1 if 97 <= b <= 122 or b > 127 else 2 if 33 <= b <= 126 and not 48 <= b <= 57 else 3
                   for b in range(256)])  # capital, other letter, sign, rest
+_UNSPACED = re.compile(UNSPACED)
 _MARKS = frozenset(b"#$%&*+/<=>@\\^_`|~")
 MEASURES = ["signs", "marked", "capitals", "repeated", "redundancy", "reported"]
 
 
+def distinct_words(text: str | None) -> set[bytes]:
+    """The different words of a text in lower case, with the pieces of unspaced ones."""
+    text = text or ""
+    words = set(text.encode().translate(_LETTERS).split())
+    return words if text.isascii() else words.union(piece.encode() for piece in _UNSPACED.findall(text))
+
+
 def measures(text: str | None, reported: frozenset[bytes]) -> tuple[float | None, ...]:
     """Shares of signs, words that end in a mark, capitals and words that repeat
     the one before; how far the text can be packed; the number of different
-    reported words in it."""
+    reported words in it. Long texts of few words have no shares of words."""
     raw = (text or "").encode()
-    known = float(len(reported.intersection(raw.translate(_LETTERS).split())))
+    known = float(len(reported & distinct_words(text)))
     words = raw.split()
-    if len(words) < SHORT_WORDS:
+    few = len(words) < SHORT_WORDS
+    if few and len(text or "") < SHORT_CHARS:
         return None, None, None, None, None, known
     capitals, small, signs, _ = np.bincount(_KIND[np.frombuffer(raw, np.uint8)], minlength=4)
     repeated = sum(a == b for a, b in zip(words, words[1:]))
     marked = sum(w[-1] in _MARKS for w in words)
-    return (float(signs / len(raw)), marked / len(words), float(capitals / max(1, capitals + small)), repeated / len(words),
+    return (float(signs / len(raw)), None if few else marked / len(words), float(capitals / max(1, capitals + small)),
+            None if few else repeated / len(words),
             1 - len(zlib.compress(raw, 1)) / len(raw), known)
 
 
@@ -122,7 +136,7 @@ def learn_reported_words(documents: DataFrame, labels: DataFrame, sample: int =
     marked = _sample(labels.where("toxic is not null").dropDuplicates(["doc_id"]), "doc_id", sample)
     texts = documents.select("doc_id", "text").join(marked.select("doc_id", "toxic"), "doc_id").where("text is not null")
     words = (texts.groupBy(F.xxhash64("text")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-             .select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")))
+             .select("toxic", F.explode(F.array_union(F.split(F.lower("text"), r"[^\p{L}]+"), F.regexp_extract_all("text", F.lit(UNSPACED), F.lit(1)))).alias("word")))
     counted = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
     pure = counted.where("word != '' and toxic >= 5 and toxic >= 0.9 * all").orderBy(F.desc("toxic"), "word").limit(most)
     return [r.word for r in pure.collect()]
@@ -140,7 +154,7 @@ class LinearScorer:
     @staticmethod
     def word_rows(text: str | None) -> np.ndarray:
         """Rows of the weight table for the words of a text."""
-        return np.array([*{zlib.crc32(w) % BUCKETS for w in set((text or "").encode().translate(_LETTERS).split())}], np.int32)
+        return np.array([*{zlib.crc32(w) % BUCKETS for w in distinct_words(text)}], np.int32)
 
     @staticmethod
     def features(words: np.ndarray, votes: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,3 +1,4 @@
+import base64
 import random
 
 import numpy as np
@@ -52,6 +53,22 @@ def test_sample_holds_each_text_once(spark):
     assert len(whole) == 10_002 and whole[None] == whole["same"] == 10_000
 
 
+def test_long_texts_of_few_words(spark):
+    """Texts are made up; the invented insult is 鬱鱻."""
+    rng = random.Random(3)
+    signs = [chr(c) for c in range(0x4E00, 0x4F00)]
+    chinese = ["".join(rng.choices(signs, k=300)) for _ in range(40)]
+    rude = [t[:100] + "鬱鱻" + t[100:] for t in chinese[:20]]
+    encoded = base64.b64encode(rng.randbytes(100_000)).decode()
+    texts = [*rude, *chinese[20:], encoded, "=#" * 5_000, "ab" * 5_000, "Two words."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    reported = q.learn_reported_words(df, spark.createDataFrame([(i, int(i < 20)) for i in range(40)], "doc_id long, toxic int"))
+    assert "鬱鱻" in reported
+    votes = [r.votes for r in q.with_votes(df, ["鬱鱻"]).orderBy("doc_id").collect()]
+    assert all(v == ["reported word"] for v in votes[:20]) and all(v == ["ordinary"] for v in votes[20:40])
+    assert [v[0] for v in votes[40:]] == ["capitals", "signs", "compressible", "short"]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = q.fit_quality_model(empty, spark.createDataFrame([], "doc_id long, toxic int"))
