@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Fields that any layout uses; others are ignored.
-FIELDS = """messages array<struct<role: string, content: string>>, conversations array<struct<from: string, value: string>>,
-    system string, prompt string, completion string, response string, instruction string, input string, output string"""
+FIELDS = """messages array<map<string, string>>, conversations array<map<string, string>>, system string, prompt string,
+    completion string, response string, instruction string, input string, output string, _unread string"""
+#: Without these, texts of 20 million characters and more are not read.
+ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1), "maxNumLen": str((1 << 31) - 1), "columnNameOfCorruptRecord": "_unread"}
 
 #: The fields of a layout, nested ones after the field that holds them, and the turns they hold; ``r`` is the record.
 LAYOUTS = {
@@ -44,18 +46,31 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
-def layout_hash(record: Column | str) -> Column:
-    """Hash of the field paths that a record uses, whatever the types and values; fields no layout knows are left out."""
-    names = "|".join(dict.fromkeys(name for layout in LAYOUTS for name in layout.split(",")))
-    schema = F.schema_of_variant(F.try_parse_json(record))
-    return F.xxhash64(F.array_join(F.regexp_extract_all(schema, F.lit(rf"\b({names}): "), F.lit(1)), ","))
+def layout_hash(record: Column | str, read: Column | str = "r") -> Column:
+    """Hash of the field paths that a record uses, whatever the types and values; fields no layout knows are left out.
+    ``read`` is the record as read by FIELDS. Fails for a valid record that can't be read."""
+    names = F.array(*[F.lit(n) for n in dict.fromkeys(name for layout in LAYOUTS for name in layout.split(","))])
+    keys, read = F.json_object_keys(record), F.col(read) if isinstance(read, str) else read
+
+    def inner(field: str) -> Column:
+        used = F.flatten(F.transform(read[field], lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>"))))
+        return F.coalesce(F.array_sort(F.array_intersect(used, names)), F.array().cast("array<string>"))
+
+    known = F.array_sort(F.array_intersect(keys, names))
+    paths = F.flatten(F.transform(known, lambda k: F.concat(
+        F.array(k), F.when(k == "messages", inner("messages")).when(k == "conversations", inner("conversations"))
+        .otherwise(F.array().cast("array<string>")))))
+    lost = keys.isNotNull() & read["_unread"].isNotNull()  # or a field has another type: then it can be read as text
+    lost = F.when(lost, F.from_json(record, "map<string, string>", ANY_LENGTH).isNull()).otherwise(False)
+    return F.when(lost, F.raise_error(F.lit("a chat record is valid JSON but can't be read whole")).cast("long")).otherwise(
+        F.xxhash64(F.array_join(paths, ",")))
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """Adds ``layout`` (the hash that selected the mapping) and ``turns``, an
     array of (role, text). Null roles and texts are empty. Records of an unknown
     layout, broken JSON and null have null turns and stay in the table."""
-    known = records.drop("layout", "turns", "r").withColumns({"r": F.from_json(record, FIELDS), "layout": layout_hash(record)})
+    known = records.drop("layout", "turns", "r").withColumn("r", F.from_json(record, FIELDS, ANY_LENGTH)).withColumn("layout", layout_hash(record))
     turns = F.lit(None)
     for fields, mapping in LAYOUTS.items():
         turns = F.when(F.col("layout") == F.xxhash64(F.lit(fields)), F.expr(mapping)).otherwise(turns)

@@ -37,3 +37,19 @@ def test_layouts_and_odd_records(spark):
         assert (got[i].turns and [tuple(t) for t in got[i].turns]) == turns
     assert all(got[i].formatted is None for i in (97, 98, None))
     assert c.formatted_conversations(spark.createDataFrame([], "conv_id long, record string")).collect() == []
+
+
+def test_very_long_texts_and_chats(spark):
+    """One text of 21 million characters, and a chat of 140 million in short ones."""
+    text = spark.range(1).selectExpr("""concat('{"prompt":"q","completion":"', repeat('x', 21000000), '"}') as record""")
+    turn = '{"role":"user","content":"' + "y" * 973 + '"}'
+    chat = spark.range(1).selectExpr(f"""concat('{{"messages":[', repeat('{turn},', 140000), '{turn}]}}') as record""")
+    got = c.canonical_turns(text.union(chat)).selectExpr("size(turns) as n", "length(turns[size(turns) - 1].text) as last").collect()
+    assert [tuple(r) for r in got] == [(2, 21_000_000), (140_001, 973)]
+
+
+def test_fields_of_other_types_are_an_unknown_layout(spark):
+    rows = [('{"messages":"x"}',), ('{"messages":[{"role":"user","content":"a"},"b"]}',), ('{"messages":[]}',), ('{"prompt":"a"',)]
+    assert [r.turns for r in c.canonical_turns(spark.createDataFrame(rows, "record string")).collect()] == [None] * 4
+    only = spark.createDataFrame([('{"messages":[{"role":"user","content":null}]}',)], "record string")
+    assert [tuple(t) for t in c.canonical_turns(only).first().turns] == [("user", "")]
