@@ -56,13 +56,15 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]), ("MPL-2.0", ["mpl-notice"]), ("all-rights-reserved", ["reserved"]),
 ]
 
-#: A sentence ends at . ! ? ; or : before white space, at an empty line, and at a line break before a capital or a list sign.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n|\r?\n(?=\s*[\p{Lu}*#/-])"
+#: A sentence can end at . ! ? ; or : before white space, at an empty line, and at a line break before a capital, an address or a list sign.
+SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n|\r?\n(?=\s*(?:[\p{Lu}*#/-]|https?:))"
+#: Stands where a sentence can end.
+CUT = "\x01"
 
 
 def normalized_sentence(sentence: Column) -> Column:
     """Lower case with single spaces; signs go, but for points inside numbers; so do list and comment signs at the start."""
-    words = F.regexp_replace(F.lower(sentence), r"(?<!\d)\.|\.(?!\d)|[^\p{L}\p{N}.]+", " ")
+    words = F.regexp_replace(F.lower(sentence), r"(?<!\d)\.|\.(?!\d)|[^\p{L}\p{N}.\x01]+", " ")
     return F.trim(F.regexp_replace(words, r"\s+", " "))
 
 
@@ -70,15 +72,21 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     """Adds ``sentences`` (identifiers of the known sentences, in text order) and
     ``licenses`` (recognised licences, each once, in order of appearance).
 
-    Every sentence of the whole text is looked up. Null and empty texts have
+    Every sentence of the whole text is looked up. A known one may have places
+    inside where others end: colons, comment signs, and line breaks before
+    capitals, which depend on how the text is wrapped. Null and empty texts have
     none. The work is a projection: rows neither move nor multiply, so
     repeated rows and large sources cost what any others do.
     """
     known = F.create_map(*[F.lit(x) for name, texts in SENTENCES.items() for text in texts for x in (text, name)])
-    # Only sentences that can be known are normalised: each known one has one of these words.
-    marks = r"(?i)licen[sc]e|permi[st]|copyright|redistribut|free software|endorse|rights"
-    likely = F.filter(F.split(F.coalesce("text", F.lit("")), SENTENCE_END), lambda s: s.rlike(marks))
-    found = F.array_compact(F.transform(likely, lambda s: F.element_at(known, normalized_sentence(s))))
+    # Only texts that can have a known sentence are normalised: each has one of these words.
+    marks = r"(?i)licen[sc]e|permi[st]|copyright|redistribut|free\s+software|endorse|rights"
+    cut = F.concat(F.lit(CUT), normalized_sentence(F.regexp_replace("text", SENTENCE_END, CUT)), F.lit(CUT))
+    texts = sorted((text for texts in SENTENCES.values() for text in texts), key=len, reverse=True)
+    any_known = "|".join(text.replace(".", r"\.").replace(" ", f"[ {CUT}]+") for text in texts)
+    matches = F.regexp_extract_all(cut, F.lit(f"{CUT} ?({any_known})(?= ?{CUT})"), F.lit(1))
+    found = F.when(F.col("text").rlike(marks), F.transform(
+        matches, lambda m: F.element_at(known, F.regexp_replace(m, f"[ {CUT}]+", " ")))).otherwise(F.array().cast("array<string>"))
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     rules = "|".join("(" + "  ".join(ids) + ")" for _, ids in RULES)
     names = F.create_map(*[F.lit(x) for name, ids in RULES for x in ("  ".join(ids), name)])

@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from panelcast.llm import licenses as l
@@ -23,6 +25,45 @@ modification, are permitted provided that the following conditions are met:
  * Redistributions in binary form must reproduce the above copyright notice,
    this list of conditions and the following disclaimer in the documentation
    and/or other materials provided with the distribution."""
+GPL3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+GPL2 = """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+APACHE_TITLE = """
+                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+GPL3_TITLE = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>"""
+BSD3 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
 CASES = [
     ("Some words\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
     ("a. This work is licensed under the GNU General Public License, version 3. b", ["GPL-3.0-only"]),
@@ -38,6 +79,16 @@ def test_licences_by_their_sentences(spark):
     assert [got[i] for i in range(len(CASES))] == [names for _, names in CASES]
 
 
+def test_original_notices_also_in_comments_and_wrapped_anew(spark):
+    notices = [(GPL3, "GPL-3.0-or-later"), (GPL2, "GPL-2.0-or-later"), (MPL, "MPL-2.0"), (APACHE, "Apache-2.0"), (APACHE_TITLE, "Apache-2.0"),
+               (GPL3_TITLE, "GPL-3.0-only"), (MIT, "MIT"), (BSD, "BSD-2-Clause"), (BSD3, "BSD-3-Clause")]
+    rows = [(name, "\n".join(sign + line for line in text.split("\n"))) for text, name in notices for sign in ("", " * ", "# ", "// ", "-- ")]
+    rows += [(name, "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))) for text, name in notices
+             if text not in (APACHE_TITLE, GPL3_TITLE) for width in (30, 50, 65, 100)]
+    got = l.find_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r.name, r.text) for r in got if r.licenses != [r.name]] == []
+
+
 @pytest.mark.parametrize("name", list(l.SENTENCES))
 def test_sentences_are_stored_normalised_and_looked_up(spark, name):
     df = spark.createDataFrame([(t,) for t in l.SENTENCES[name]], "text string")
