@@ -53,16 +53,31 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that authors often leave open; they matter only when they stand beside the text.
 UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-#: Words in a class, id or role that tell that an element stands beside the text.
+#: Which of them end where another element starts; an open p ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+            "option": {"option"}}
+#: A class, id or role made of these words tells that an element stands beside the text.
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "gdpr", "masthead",
                "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "popup", "promo", "promotion", "related",
                "replies", "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 
+#: Words that may stand with them in such a name. Others, as in has-sidebar, tell of something else.
+PLAIN_NAMES = {"area", "article", "bar", "block", "blog", "body", "bottom", "box", "button", "buttons", "center", "col", "column", "container",
+               "entries", "entry", "form", "global", "group", "head", "header", "holder", "icons", "inner", "item", "items", "left", "link",
+               "links", "list", "main", "mobile", "page", "panel", "popular", "post", "posts", "primary", "recent", "right", "row", "secondary",
+               "section", "site", "slot", "text", "title", "top", "unit", "web", "wrap", "wrapper"}
+#: What stands beside the text even if it holds articles of its own: reader comments, teasers and adverts.
+FIRM_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "comment", "comments", "disqus", "promo", "promotion", "related",
+              "replies", "respond", "sponsor", "sponsored"}
+
 #: Words that tell that it holds the text.
 ARTICLE_NAMES = {"article", "content", "entry", "main", "post", "story"}
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+#: Elements of a page, not of a form to fill in.
+PAGE_PARTS = re.compile(r"<(?:h1|article|main|nav|header|footer)\b", re.I)
+FORM_END = re.compile(r"</form\s*>", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -74,21 +89,35 @@ class Block:
     linked: list[str] = field(default_factory=list)
 
 
-def _purpose(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element stands beside the text, and whether it holds it."""
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+def _purpose(name: str, attributes: str, in_article: bool) -> tuple[int, bool]:
+    """Whether an element stands beside the text (2 if also the articles in it do), and whether it holds it."""
     holds = name in ("article", "main")
     if holds or name in ("html", "body"):
-        return False, holds
-    aside = name in ASIDE and not (name == "header" and in_article) or bool(words & ASIDE_NAMES)
+        return 0, holds
+    words, beside = set(), set()
+    for given in (n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()):
+        own = {w for w in re.split(r"[^a-z]+", given.split("__")[-1].split("--")[0]) if len(w) > 1}
+        words |= own
+        if own <= ASIDE_NAMES | PLAIN_NAMES:
+            beside |= own & ASIDE_NAMES
+    if name in ASIDE - {"form"} and not (name == "header" and in_article) or beside & FIRM_NAMES:
+        return 2, False
+    aside = int(name == "form" or bool(beside))
     return aside, not aside and name not in INLINE and bool(words & ARTICLE_NAMES)
 
 
+def _wraps_page(page: str, at: int) -> bool:
+    """Whether the form whose content starts at ``at`` stands around the page."""
+    end = FORM_END.search(page, at)
+    stop = end.start() if end else len(page)
+    return 2 * (stop - at) > len(page) or PAGE_PARTS.search(page, at, stop) is not None
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
     page, blocks, at = page or "", [], 0
-    opened: list[tuple[str, bool, bool]] = []  # element, whether inside something aside, inside an article
-    aside = article = new = False
+    opened: list[tuple[str, int, bool]] = []  # element, whether inside something aside, inside an article
+    aside, article, in_form = 0, False, False
     links, block, new = 0, None, True
 
     def read(upto: int) -> None:
@@ -96,7 +125,7 @@ def page_blocks(page: str | None) -> list[Block]:
         if upto > at:
             text = html.unescape(page[at:upto])
             if new and text.strip():
-                block, new = Block(aside, article), False
+                block, new = Block(aside > 0, article), False
                 blocks.append(block)
             if not new:
                 block.parts.append(text)
@@ -117,21 +146,31 @@ def page_blocks(page: str | None) -> list[Block]:
                 block.parts.append(" ")
             if not m[1] and name not in VOID and _purpose(name, m[3], article)[0]:  # an advert in a span is a block of its own
                 opened.append((name, aside, article))
-                aside, new = True, True
+                aside, new = max(aside, _purpose(name, m[3], article)[0]), True
             elif m[1] and opened and opened[-1][0] == name:
                 _, aside, article = opened.pop()
                 new = True
         elif m[1]:
-            new, links = True, 0
+            new, links, in_form = True, 0, in_form and name != "form"
             depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
             if depth is not None:
                 _, aside, article = opened[depth]
                 del opened[depth:]
         else:
+            while opened and (opened[-1][0] == "p" or opened[-1][0] in ENDED_BY.get(name, ()) or opened[-1][0] in INLINE
+                              and any(o[0] == "p" for o in opened[-2:-1])):
+                _, aside, article = opened.pop()
             new, (beside, holds) = True, _purpose(name, m[3], article)
+            if name == "form":
+                beside = beside if beside > 1 or not in_form and not _wraps_page(page, at) else 0
+                in_form = True
+            if holds and aside == 1:  # what stands around an article may be named after something else in it
+                opened.append((name, aside, article))
+                aside, article = 0, True
+                continue
             if name not in VOID and (beside or name not in UNCLOSED):
                 opened.append((name, aside, article))
-                aside, article = aside or beside, article or holds
+                aside, article = max(aside, beside), article or holds
     read(len(page))
     return blocks
 

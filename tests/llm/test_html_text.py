@@ -34,3 +34,25 @@ def test_odd_pages(spark, tree):
     out = spark.createDataFrame(rows, "text long, html string").select("text", h.extract_text("html", tree).alias("t")).collect()
     assert [r.t[:9] for r in out] == ["", "", "", "word word", "cut <b", "cut", ""]
     assert len(out[3].t) == 249_999
+
+
+TEXT = "This paragraph has enough words to be told from a menu, and it is what people come to this page to read."
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="layout has-sidebar">', "</div>"), ('<div class="layout sidebar"><article>', "</article></div>"),
+    ('<form id="aspnetForm">', "</form>"), ('<form id="aspnetForm"><div class="banner"><main>', "</main></div></form>"),
+    ('<div id="page-with-comments"><div class="row layout--sidebar">', "</div></div>"),
+    ('<p class="ad">Buy now, it is cheap.', ""), ('<div><p class="ad">Buy <span class="ad">now</span>, it is cheap.', "</div>"),
+])
+def test_wrappers_named_after_something_else_keep_the_text(tree, before, after):
+    page = f"<html><body>{before}<h1>A headline of some words</h1><p>{TEXT}<p>{TEXT}</p>{after}</body></html>"
+    assert h.main_text(page, tree).split("\n")[-2:] == [TEXT, TEXT]
+    assert [b.aside for b in h.page_blocks(page)][-3:] == [False] * 3
+
+
+@pytest.mark.parametrize("beside", ['<aside><article>', '<div class="site-footer">', '<div class="comments"><article>', '<ul class="card__sidebar"><li>',
+                                    '<form action="/mail">', '<div id="sidebar-left">'])
+def test_what_stands_beside_the_text_stays_out(beside):
+    page = f"<body><main><h1>A headline</h1><p>{TEXT}</p><p>{TEXT}</p></main>{beside}<p>{TEXT}"
+    assert [b.aside for b in h.page_blocks(page)] == [False] * 3 + [True]
