@@ -16,6 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from panelcast.llm.decontamination import words_of
 from panelcast.session import cut_lineage
 
 #: Documents and bytes of text in a block of the index at most (a longer text is a block of its own); queries searched together.
-BLOCK_DOCUMENTS, BLOCK_BYTES, QUERIES = 4096, 16_000_000, 64
+BLOCK_DOCUMENTS, BLOCK_BYTES, QUERIES = 4096, 8_000_000, 64
 #: Intervals that are split at once.
 SPLIT = 64
 
@@ -80,15 +82,16 @@ def build_index(documents: DataFrame) -> DataFrame:
 class BlockSearch:
     """Posting lists of some terms in a block, with their range maxima."""
 
-    def __init__(self, block, wanted: pd.Index, n_documents: int, n_terms: int):
-        self.doc_ids = np.asarray(block.doc_ids)
-        self.size = len(self.doc_ids)
-        lists = pd.Index(block.terms).get_indexer(wanted)
-        ends = np.cumsum(block.sizes)
-        parts = [np.arange(ends[i] - block.sizes[i], ends[i]) if i >= 0 else np.zeros(0, np.int64) for i in lists]
+    def __init__(self, block: dict[str, pa.Array], wanted: pa.Array, n_documents: int, n_terms: int):
+        doc_ids, lengths, sizes, documents, counts = (
+            block[c].to_numpy(zero_copy_only=False) for c in ("doc_ids", "lengths", "sizes", "documents", "counts"))
+        self.doc_ids, self.size = doc_ids, len(doc_ids)
+        lists = pc.fill_null(pc.index_in(wanted, value_set=block["terms"]), -1).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        parts = [np.arange(ends[i] - sizes[i], ends[i]) if i >= 0 else np.zeros(0, np.int64) for i in lists]
         rows = np.concatenate([np.zeros(0, np.int64), *parts])
-        at, counts = np.asarray(block.documents)[rows], np.asarray(block.counts, np.int64)[rows]
-        lengths = np.asarray(block.lengths, np.int64)[at]
+        at, counts = documents[rows], counts[rows].astype(np.int64)
+        lengths = lengths[at].astype(np.int64)
         norm = 75 + 25 * lengths * n_documents // max(n_terms, 1)
         self.impacts = 1_000_000_000 * counts // (1000 * counts + 12 * norm)
         #: Term and document of each posting in one ascending number.
@@ -175,17 +178,19 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                .select(item["item"].alias("items"), F.col("t.term").alias("item_terms"), F.col("t.weight").alias("weights")))
     blocks = cut_lineage(grouped.coalesce(1).mapInPandas(gather, "items array<string>, item_terms array<array<string>>, weights array<array<long>>"))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.itertuples():
-                terms = pd.Index(np.unique(np.concatenate(block.item_terms)))
+            for row in range(batch.num_rows):
+                block = {c: batch.column(c)[row].values for c in batch.schema.names if c not in ("n_documents", "n_terms")}
+                terms = pc.unique(block["item_terms"].flatten())
                 lists = BlockSearch(block, terms, n_documents, n_terms)
-                for item, own, weights in zip(block.items, block.item_terms, block.weights):
-                    ids, scores = lists.top(terms.get_indexer(own), np.asarray(weights), k)
-                    yield pd.DataFrame({"item": item, "doc_id": ids, "score": scores})
+                for item, own, weights in zip(block["items"], block["item_terms"], block["weights"]):
+                    own = pc.index_in(own.values, value_set=terms).to_numpy(zero_copy_only=False)
+                    ids, scores = lists.top(own, weights.values.to_numpy(zero_copy_only=False), k)
+                    yield pa.record_batch([pa.array([item.as_py()] * len(ids), pa.string()), ids, scores], ["item", "doc_id", "score"])
 
     best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
-    return (index.crossJoin(blocks).mapInPandas(find, "item string, doc_id long, score long")
+    return (index.crossJoin(blocks).mapInArrow(find, "item string, doc_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("item").cast(queries.schema["item_id"].dataType).alias("item_id"), "rank", "doc_id", "score"))
 
