@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,75 +30,75 @@ BLOCK_DOCUMENTS, BLOCK_BYTES, QUERIES = 4096, 8_000_000, 64
 #: Intervals that are split at once.
 SPLIT = 64
 
-INDEX = ("n_documents long, n_terms long, doc_ids array<long>, lengths array<int>, terms array<string>, "
-         "sizes array<int>, documents array<int>, counts array<int>")
+#: A posting list: places in the block's documents, and how often the term occurs there. The empty term lists all
+#: documents of a block, with their ids and numbers of terms.
+INDEX = "block long, term string, documents array<int>, counts array<int>, doc_ids array<long>"
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    ids, words, size = [], [], 0
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first, blocks = TaskContext.get().partitionId() << 33, 0
+    ids, found, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            if ids and (len(ids) == BLOCK_DOCUMENTS or size + len(text or "") > BLOCK_BYTES):
-                yield _block(ids, words)
-                ids, words, size = [], [], 0
+            text = text.as_py() or ""
+            if ids and (len(ids) == BLOCK_DOCUMENTS or size + len(text) > BLOCK_BYTES):
+                yield _block(first + blocks, ids, numbers, found)
+                ids, found, size, blocks = [], [], 0, blocks + 1
             if not ids:
                 numbers: defaultdict[bytes, int] = defaultdict()
                 numbers.default_factory = numbers.__len__
-                words = [numbers]
-            own = words_of(text)
-            ids.append(doc_id)
-            words.append(np.unique(np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)), return_counts=True))
-            size += len(text or "")
+                numbers[b""]
+            words = words_of(text)
+            ids.append(doc_id.as_py())
+            found.append(np.unique(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), return_counts=True))
+            size += len(text)
     if ids:
-        yield _block(ids, words)
+        yield _block(first + blocks, ids, numbers, found)
 
 
-def _block(ids: list[int], words: list) -> pd.DataFrame:
-    """An index row: posting lists one after another, each in the order of ascending ids."""
-    numbers, *found = words
+def _block(block: int, ids: list[int], numbers: dict[bytes, int], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Posting lists of documents in the order of ascending ids."""
     order = np.argsort(np.array(ids, np.int64), kind="stable")
-    terms = np.concatenate([found[i][0] for i in order])
-    counts = np.concatenate([found[i][1] for i in order]).astype(np.int32)
-    documents = np.repeat(np.arange(len(ids), dtype=np.int32), [len(found[i][0]) for i in order])
     lengths = np.array([found[i][1].sum() for i in order], np.int32)
+    terms = np.concatenate([np.zeros(len(ids), np.int32), *(found[i][0] for i in order)])
+    counts = np.concatenate([lengths, *(found[i][1] for i in order)]).astype(np.int32)
+    places = np.arange(len(ids), dtype=np.int32)
+    documents = np.concatenate([places, np.repeat(places, [len(found[i][0]) for i in order])])
     by_term = np.argsort(terms, kind="stable")
-    return pd.DataFrame({
-        "n_documents": [np.count_nonzero(lengths)], "n_terms": [lengths.sum(dtype=np.int64)], "doc_ids": [np.array(ids, np.int64)[order]],
-        "lengths": [lengths], "terms": [[term.decode() for term in numbers]],
-        "sizes": [np.bincount(terms, minlength=len(numbers)).astype(np.int32)],
-        "documents": [documents[by_term]], "counts": [counts[by_term]]})
+    ends = np.append(0, np.cumsum(np.bincount(terms, minlength=len(numbers)))).astype(np.int32)
+    return pa.record_batch({
+        "block": np.full(len(numbers), block), "term": pa.array(list(numbers), pa.binary()).cast(pa.string()),
+        "documents": pa.ListArray.from_arrays(ends, documents[by_term]), "counts": pa.ListArray.from_arrays(ends, counts[by_term]),
+        "doc_ids": pa.array([np.array(ids, np.int64)[order], *[None] * (len(numbers) - 1)], pa.list_(pa.int64()))})
 
 
 def build_index(documents: DataFrame) -> DataFrame:
-    """An index of the columns doc_id and text, stored block by block.
+    """An index of the columns doc_id and text: stored posting lists, block by block.
 
     Terms are runs of ASCII letters and digits and of all other characters, with A-Z in
     lower case. Null texts have none. Rows without an id are left out; rows that share
     an id count as documents of their own.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    return cut_lineage(rows.mapInPandas(_blocks, INDEX))
+    return cut_lineage(rows.mapInArrow(_blocks, INDEX))
 
 
 class BlockSearch:
-    """Posting lists of some terms in a block, with their range maxima."""
-
-    def __init__(self, block: dict[str, pa.Array], wanted: pa.Array, n_documents: int, n_terms: int):
-        doc_ids, lengths, sizes, documents, counts = (
-            block[c].to_numpy(zero_copy_only=False) for c in ("doc_ids", "lengths", "sizes", "documents", "counts"))
-        self.doc_ids, self.size = doc_ids, len(doc_ids)
-        lists = pc.fill_null(pc.index_in(wanted, value_set=block["terms"]), -1).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes)
-        parts = [np.arange(ends[i] - sizes[i], ends[i]) if i >= 0 else np.zeros(0, np.int64) for i in lists]
-        rows = np.concatenate([np.zeros(0, np.int64), *parts])
-        at, counts = documents[rows], counts[rows].astype(np.int64)
-        lengths = lengths[at].astype(np.int64)
-        norm = 75 + 25 * lengths * n_documents // max(n_terms, 1)
+    """Posting lists of a block (columns term, documents, counts and doc_ids), with their range maxima."""
+
+    def __init__(self, lists: pa.StructArray, n_documents: int, n_terms: int):
+        terms, documents, counts, doc_ids = (lists.field(c) for c in ("term", "documents", "counts", "doc_ids"))
+        whole = terms.index("").as_py()
+        self.doc_ids, lengths = doc_ids[whole].values.to_numpy(), counts[whole].values.to_numpy()
+        self.size, self.terms = len(self.doc_ids), terms
+        sizes = documents.value_lengths().to_numpy()
+        at, counts = documents.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.int64)
+        norm = 75 + 25 * lengths[at].astype(np.int64) * n_documents // max(n_terms, 1)
         self.impacts = 1_000_000_000 * counts // (1000 * counts + 12 * norm)
         #: Term and document of each posting in one ascending number.
-        self.keys = np.repeat(np.arange(len(wanted)), [len(p) for p in parts]) * self.size + at
-        self.best = [np.arange(len(rows), dtype=np.int32)]  # best[j][i]: place of the greatest of 2 ** j impacts from i on
-        while 2 ** len(self.best) <= max(map(len, parts), default=0):
+        self.keys = np.repeat(np.arange(len(sizes)), sizes) * self.size + at
+        self.best = [np.arange(len(at), dtype=np.int32)]  # best[j][i]: place of the greatest of 2 ** j impacts from i on
+        while 2 ** len(self.best) <= sizes.max():
             half = 2 ** (len(self.best) - 1)
             left, right = self.best[-1][:-half], self.best[-1][half:]
             self.best.append(np.where(self.impacts[left] >= self.impacts[right], left, right))
@@ -115,15 +116,19 @@ class BlockSearch:
         found = levels >= 0
         scores[found] = self.impacts[places[found]] * np.broadcast_to(weights[:, None], scores.shape)[found]
         greatest = scores.argmax(axis=0), np.arange(len(low))
-        return scores.sum(axis=0), self.keys[places[greatest]] % self.size if len(self.keys) else low
+        return scores.sum(axis=0), self.keys[places[greatest]] % self.size
 
     def _scores(self, terms: np.ndarray, weights: np.ndarray, documents: np.ndarray) -> np.ndarray:
         keys = terms[:, None] * self.size + documents
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return (weights[:, None] * self.impacts[at] * (self.keys[at] == keys)).sum(axis=0)
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, terms: pa.Array, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents with a score above 0; ties by the smaller id."""
+        terms = pc.fill_null(pc.index_in(terms, value_set=self.terms), -1).to_numpy()
+        terms, weights = terms[terms >= 0].astype(np.int64), weights[terms >= 0]
+        if not len(terms):
+            return self.doc_ids[:0], weights
         low, high = np.array([0]), np.array([self.size])
         bounds, split = self._bounds(terms, weights, low, high)
         found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -155,8 +160,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Scores are whole numbers; only those above 0 are returned, equal ones by
     ascending doc_id.
     """
-    totals = index.agg(F.sum("n_documents"), F.sum("n_terms")).first()
-    n_documents, n_terms = totals[0] or 0, totals[1] or 0
+    lengths = index.where("term = ''").select(F.explode("counts").alias("n"))
+    n_documents, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:
@@ -169,9 +174,10 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     wanted = cut_lineage(queries.select("item_id", "text").distinct().select("item_id", F.explode(words("text")).alias("term"))
                          .groupBy("item_id", "term").count())
-    held = (index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("t")).select("t.terms", "t.sizes")
-            .join(wanted.select(F.col("term").alias("terms")).distinct(), "terms")
-            .groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("held")))
+    terms = wanted.select("term").union(index.sparkSession.range(1).select(F.lit("").alias("term"))).distinct()
+    lists = F.collect_list(F.struct("term", "documents", "counts", "doc_ids")).alias("lists")
+    found = cut_lineage(index.join(terms, "term").groupBy("block").agg(lists))
+    held = (found.select(F.explode("lists").alias("p")).groupBy("p.term").agg(F.sum(F.size("p.documents")).alias("held")))
     weight = F.floor(1000 * F.log((F.lit(2.0) * n_documents + 2) / (2 * F.col("held") + 1))).cast("long") * F.col("count")
     item = F.struct(F.col("item_id").cast("string").alias("item"))
     grouped = (wanted.join(held, "term").groupBy("item_id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("t"))
@@ -180,17 +186,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                block = {c: batch.column(c)[row].values for c in batch.schema.names if c not in ("n_documents", "n_terms")}
-                terms = pc.unique(block["item_terms"].flatten())
-                lists = BlockSearch(block, terms, n_documents, n_terms)
-                for item, own, weights in zip(block["items"], block["item_terms"], block["weights"]):
-                    own = pc.index_in(own.values, value_set=terms).to_numpy(zero_copy_only=False)
-                    ids, scores = lists.top(own, weights.values.to_numpy(zero_copy_only=False), k)
+            for lists, items, terms, weights in zip(*(batch[c] for c in ("lists", "items", "item_terms", "weights"))):
+                block = BlockSearch(lists.values, n_documents, n_terms)
+                for item, own, weight in zip(items, terms, weights):
+                    ids, scores = block.top(own.values, weight.values.to_numpy(), k)
                     yield pa.record_batch([pa.array([item.as_py()] * len(ids), pa.string()), ids, scores], ["item", "doc_id", "score"])
 
     best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
-    return (index.crossJoin(blocks).mapInArrow(find, "item string, doc_id long, score long")
+    return (found.crossJoin(blocks).mapInArrow(find, "item string, doc_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("item").cast(queries.schema["item_id"].dataType).alias("item_id"), "rank", "doc_id", "score"))
 
