@@ -166,6 +166,53 @@ def daily_history(intervals: DataFrame, entities: DataFrame, key: str,
     return out.filter(F.col("day") >= _date_lit(start))
 
 
+def history_as_known(versions: DataFrame, entities: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The seven history features of each day D in ``[start, end)`` from the intervals
+    known at its midnight.
+
+    ``versions`` are intervals with the days ``known_from`` to ``known_to`` on which they
+    were the latest word; corrected or withdrawn ones end before their successors begin.
+    One pass serves all days: a version counts towards the week after each day that it
+    touches, as far as it was known then. For the latest end, versions that still hold
+    on the last day enter a running maximum, and only replaced ones are repeated for
+    each of their days.
+    """
+    first, last = _date_lit(start), F.date_sub(_date_lit(end), 1)
+    s, e, touched, day = F.col(START), F.col(END), F.col("touched"), F.col("day")
+    known = versions.where((F.col("known_from") <= last) & (F.col("known_to") >= first))
+    touching = known.where((F.to_date(e) >= F.date_sub(first, 7)) & (F.to_date(s) < last)).withColumn(
+        "touched", F.explode(F.sequence(F.greatest(F.to_date(s), F.date_sub(first, 7)),
+                                        F.least(F.greatest(F.to_date(s), F.to_date(e)), F.date_sub(last, 1)))))
+    since, until = F.greatest("known_from", F.date_add(touched, 1), first), F.least("known_to", F.date_add(touched, 7), last)
+    weeks = touching.where(since <= until).withColumn("day", F.explode(F.sequence(since, until)))
+    d0 = touched.cast("timestamp_ntz")
+    d1 = F.timestamp_add("DAY", F.lit(1), d0)
+    ago, began = F.date_diff(day, touched), (s >= d0) & (s < d1)
+    overlap = F.greatest(F.lit(0), micros_between(F.greatest(s, d0), F.least(e, d1)))
+    just_before = add_micros(d1, -1)
+    recent = weeks.groupBy(key, "day").agg(
+        F.sum(F.when(ago == 1, overlap)).alias("yesterday"), F.sum(overlap).alias("week"),
+        F.count_if((ago == 1) & began).alias("st1"), F.count_if((ago == 2) & began).alias("st2"),
+        F.bool_or((ago == 1) & (s <= just_before) & (e > just_before)).alias("at_end"),
+        F.bool_or((ago == 7) & (s <= d0) & (e > d0)).alias("week_ago"))
+
+    ended = known.withColumn("day", F.greatest("known_from", F.date_add(F.to_date(e), 1), first)).where(day <= F.least("known_to", last))
+    lasting = ended.where(F.col("known_to") >= last).groupBy(key, "day").agg(F.max(e).alias("lasting_end"))
+    replaced = (ended.where(F.col("known_to") < last).withColumn("day", F.explode(F.sequence(day, F.col("known_to"))))
+                .groupBy(key, "day").agg(F.max(e).alias("replaced_end")))
+    days = day_grid(entities, key, start[:10], (date.fromisoformat(end[:10]) - timedelta(days=1)).isoformat())
+    for part in (recent, lasting, replaced):
+        days = days.join(part, [key, "day"], "left")
+    running = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    latest_end = F.greatest(F.max("lasting_end").over(running), F.col("replaced_end"))
+    minutes = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("double")
+    values = [
+        micros_between(latest_end, day.cast("timestamp_ntz")).cast("double") / MICROS_PER_MINUTE,
+        minutes("yesterday") / MICROS_PER_MINUTE, F.coalesce("st1", F.lit(0)), F.coalesce("st1", F.lit(0)) - F.coalesce("st2", F.lit(0)),
+        F.coalesce("at_end", F.lit(False)), F.coalesce("week_ago", F.lit(False)), minutes("week") / (7 * MICROS_PER_MINUTE)]
+    return days.select(key, "day", *[v.alias(c) for c, v in zip(HISTORY_COLUMNS, values)])
+
+
 def interval_history(intervals: DataFrame, entities: DataFrame, key: str,
                      start: str, end: str) -> DataFrame:
     """Hourly panel: every entity x local hour in ``[start, end)`` with the day's

@@ -8,10 +8,10 @@ first failing reason: ``bad_time``, ``open``, ``reversed``, ``unknown_oblast``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import iso_to_local, minutes_between
+from panelcast.functions.time import instant_to_local, iso_to_local, minutes_between
 from panelcast.session import LOCAL_ZONE, cut_lineage, run_folder
 from panelcast.sources.store import insert_ignore, read_stored
 from panelcast.sources.tables import read_table, small_side
@@ -67,6 +67,35 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
         F.when(both, minutes_between(F.col("start_ts"), F.col("end_ts"))).alias("minutes"))
 
 
+def interval_versions(records: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The intervals as they stood at each midnight, with the first and last day
+    (``known_from``, ``known_to``) whose midnight each of them was known at.
+
+    A record is an alert's state from the first midnight after it was issued until
+    the next record replaces it. Where alerts share a location and a start, the
+    smallest ``alert_id`` known on a day counts; only such groups are laid out day by day.
+    """
+    cols = records.columns
+    once = records.groupBy("alert_id", "updated_at").agg(F.min_by(F.struct(*cols), F.struct("started_at", "finished_at")).alias("r")).select("r.*")
+    issued = F.to_date(instant_to_local(F.col("updated_at"), zone))
+    replaced = F.lead("updated_at").over(Window.partitionBy("alert_id").orderBy("updated_at"))
+    horizon = records.select(F.date_add(F.to_date(instant_to_local(F.max("updated_at"), zone)), 1)).scalar()
+    states = once.withColumn("known_from", F.date_add(issued, 1)).withColumn("replaced", F.to_date(instant_to_local(replaced, zone)))
+    valid = classify_states(states, aliases, zone).where(F.col("reason").isNull())
+    versions = valid.select(*INTERVAL_COLUMNS, "known_from", F.coalesce("replaced", F.lit("9999-12-31").cast("date")).alias("known_to")).where(
+        F.col("known_from") <= F.col("known_to"))
+    same_start = Window.partitionBy("location_uid", "start_ts")
+    versions = versions.withColumn("shared", F.min("alert_id").over(same_start) != F.max("alert_id").over(same_start))
+    # From the horizon on nothing changes, so one row stands for all later days.
+    day = F.explode(F.sequence("known_from", F.least("known_to", F.greatest("known_from", horizon))))
+    columns = [*INTERVAL_COLUMNS, "known_from", "known_to"]
+    first = (versions.where("shared").withColumn("day", day).groupBy("location_uid", "start_ts", "day")
+             .agg(F.min_by(F.struct(*columns), "alert_id").alias("v")))
+    last_day = F.when(F.col("day") >= horizon, F.col("v.known_to")).otherwise(F.col("day"))
+    resolved = first.select(*[F.col(f"v.{c}").alias(c) for c in INTERVAL_COLUMNS], F.col("day").alias("known_from"), last_day.alias("known_to"))
+    return versions.where(~F.col("shared")).select(*columns).unionByName(resolved)
+
+
 def alarm_intervals_from(records: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return resolve_intervals(classify_states(alert_states(records), aliases, zone))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.time import day_start
 from panelcast.operators import intervals as iv
-from panelcast.plans.alarms import ALARM_STATES_CTE, alarm_intervals
+from panelcast.plans.alarms import ALARM_STATES_CTE, alarm_intervals, alarm_intervals_from, interval_versions
 from panelcast.session import LOCAL_ZONE, run_folder
 from panelcast.sources.tables import read_table
 
@@ -38,6 +38,23 @@ def interval_history_panel(spark: SparkSession, source_dir: str, start: str = PE
                                location_entities(spark, source_dir), "location_uid", start, end)
 
 
+def history_feature_skew(spark: SparkSession, source_dir: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Each history feature of each location and day twice: ``known``, from the records
+    issued before the day's midnight, as a forecast made then would see it, and
+    ``final``, from all records, as training sees it. Where they differ, a model is
+    served other values than it was trained on."""
+    records, aliases = read_table(spark, source_dir, "alarm_records"), read_table(spark, source_dir, "oblast_aliases")
+    entities = location_entities(spark, source_dir)
+    known = iv.history_as_known(interval_versions(records, aliases), entities, "location_uid", start, end)
+    final = iv.daily_history(alarm_intervals_from(records, aliases), entities, "location_uid", start, end)
+
+    def values(df: DataFrame, name: str) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias(name)) for c in iv.HISTORY_COLUMNS[:-1]]
+        return df.select("location_uid", F.col("day").alias("date"), F.inline(F.array(*pairs)))
+
+    return values(known, "known").join(values(final, "final"), ["location_uid", "date", "feature"])
+
+
 def oblast_interval_history_panel(spark: SparkSession, source_dir: str, start: str = PERIOD_START,
                                   end: str = PERIOD_END, zone: str = LOCAL_ZONE) -> DataFrame:
     """The same panel per oblast: an oblast's intervals are those of all its

@@ -69,9 +69,13 @@ def clean_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens of each cleaned report without stop words, short or edge-hyphen
     tokens, mapped to lemmas from the caller's lexicon."""
-    words = read_table(spark, source_dir, "word_lists")
-    return corpus.filter_tokens(clean_report_text(spark, source_dir), KEYS, "clean_text",
-                                corpus.stop_words(words), corpus.lemmas(words))
+    return report_text_tokens(report_texts(spark, source_dir), read_table(spark, source_dir, "word_lists"))
+
+
+def report_text_tokens(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Tokens of report texts (publisher, report_date, content)."""
+    cleaned = texts.select(*KEYS, clean_text(F.col("content")).alias("clean_text"))
+    return corpus.filter_tokens(cleaned, KEYS, "clean_text", corpus.stop_words(words), corpus.lemmas(words))
 
 
 class TextModel:
@@ -119,6 +123,16 @@ def fit_text_model(tokens: DataFrame, keys: list[str], k: int = N_COMPONENTS) ->
     return TextModel(vocab, loadings), weights
 
 
+def serve_topics(tokens: DataFrame, keys: list[str], model: TextModel) -> DataFrame:
+    """Topic vectors ``svd`` of tokenised documents with a fitted model, and how many
+    of its terms each holds. Nothing is fitted: a document's vector depends on its
+    own words alone. Unknown terms are ignored; without known ones the vector is zero."""
+    tokens = cut_lineage(tokens)
+    weights = cut_lineage(corpus.tfidf(corpus.term_counts(tokens, keys, "tokens"), tokens, keys, model.vocabulary))
+    known = weights.groupBy(*keys).agg(F.count("term").alias("known_terms"))
+    return corpus.project(weights, tokens, keys, model.loadings).join(known, keys)
+
+
 def fit_report_svd(spark: SparkSession, source_dir: str, k: int = N_COMPONENTS) -> DataFrame:
     """Loadings and singular values of the report TF-IDF matrix's top ``k``
     right singular vectors (uncentred)."""
@@ -149,8 +163,12 @@ def report_topic_features(spark: SparkSession, source_dir: str, k: int = N_COMPO
 
 def message_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily message documents cleaned and tokenised like reports."""
-    words = read_table(spark, source_dir, "word_lists")
-    docs = daily_documents(messages(spark, source_dir)).select("date", clean_text(F.col("content")).alias("clean_text"))
+    return message_document_tokens(messages(spark, source_dir), read_table(spark, source_dir, "word_lists"))
+
+
+def message_document_tokens(msgs: DataFrame, words: DataFrame) -> DataFrame:
+    """Tokens of each local day's messages."""
+    docs = daily_documents(msgs).select("date", clean_text(F.col("content")).alias("clean_text"))
     return corpus.filter_tokens(docs, ["date"], "clean_text", corpus.stop_words(words), corpus.lemmas(words))
 
 

@@ -5,8 +5,6 @@ perceptron), backtests, feature rankings and permutation importance."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,18 +13,11 @@ from pyspark.sql import functions as F
 from panelcast.operators import metrics as M
 from panelcast.operators import models as ML
 from panelcast.operators.intervals import hour_grid
-from panelcast.operators.windows import backward_fill, forward_fill
-from panelcast.plans.panels import (
-    INTERVAL_HISTORY_PANEL_SQL, PERIOD_END, PERIOD_START, calendar_columns, interval_history_panel, location_entities,
-)
-from panelcast.plans.reports import message_topic_features, report_topic_features
-from panelcast.plans.weather import WEATHER_FEATURES, weather_features, weather_hours
+from panelcast.plans.features import HISTORY_FEATURES, MODEL_FEATURES, Feeds, Preparation, feature_panel, source_feeds
+from panelcast.plans.panels import INTERVAL_HISTORY_PANEL_SQL, PERIOD_END, PERIOD_START, interval_history_panel
 from panelcast.session import cut_lineage, run_folder
 
 TRAIN_END = "2024-04-01 00:00:00"
-HISTORY_FEATURES = ["total_alarm_minutes_yesterday", "alarms_started_yesterday", "alarms_started_trend",
-                    "was_alarm_active_end_of_yesterday", "is_alarm_active_lag_7d",
-                    "avg_daily_alarm_minutes_last_7_days"]
 Z_FEATURES = [f"z_{c}" for c in HISTORY_FEATURES]
 THRESHOLD = 0.45
 
@@ -131,56 +122,12 @@ def score_panel(spark: SparkSession, source_dir: str) -> DataFrame:
                        F.when(score > THRESHOLD, 1).otherwise(0).alias("prediction"), "is_alarm_active")
 
 
-# The ordered model input: location id, 7 alarm-history, 23 weather, 30 report
-# topic, 30 message topic and 3 calendar features.
-REPORT_TOPICS = [f"svd_comp_{i}" for i in range(1, 31)]
-MESSAGE_TOPICS = [f"svd2_comp_{i}" for i in range(1, 31)]
-PANEL_HISTORY = ["time_since_last_alarm_end_minutes_at_start_of_day", *HISTORY_FEATURES]
-CALENDAR = ["hour", "weekday", "month"]
-MODEL_FEATURES = ["location_id", *PANEL_HISTORY, *WEATHER_FEATURES, *REPORT_TOPICS, *MESSAGE_TOPICS, *CALENDAR]
-
-
-def _daily_filled(topics: DataFrame, columns: list[str], first_day: str, last_day: str) -> DataFrame:
-    """Topic rows on every calendar day, days without a document taking the
-    last earlier values (leading days zero)."""
-    days = topics.sparkSession.range(1).select(F.explode(F.sequence(
-        F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("date"))
-    joined = days.join(topics, on="date", how="left").withColumn("_one", F.lit(1))
-    filled = forward_fill(joined, columns, ["_one"], "date")
-    return filled.select("date", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in columns])
-
-
 def build_feature_panel(spark: SparkSession, source_dir: str, start: str = PERIOD_START,
-                        end: str = PERIOD_END, report_lag_days: int = 1) -> DataFrame:
-    """The ordered 94-feature hourly panel per location with the label:
-    alarm history (no earlier end -> 3 x the largest value), weather carried
-    forward then backward per location, report topics of the previous day and
-    message topics dated for this day, both filled over the daily calendar,
-    and calendar fields."""
-    panel = interval_history_panel(spark, source_dir, start, end)
-    gap = "time_since_last_alarm_end_minutes_at_start_of_day"
-    panel = panel.withColumn(gap, F.coalesce(F.col(gap), panel.select(F.max(gap)).scalar() * 3))
-    weather = weather_features(weather_hours(spark, source_dir)).withColumnRenamed("ts", "hour_start")
-    grid_weather = hour_grid(location_entities(spark, source_dir), "location_uid", start, end).join(
-        weather, on=["location_uid", "hour_start"], how="left")
-    grid_weather = backward_fill(forward_fill(grid_weather, WEATHER_FEATURES, ["location_uid"], "hour_start"),
-                                 WEATHER_FEATURES, ["location_uid"], "hour_start").select(
-        "location_uid", "hour_start", *WEATHER_FEATURES)
-    last_day = (date.fromisoformat(end[:10]) - timedelta(days=1)).isoformat()
-    # Daily topic tables and hourly weather are small, derived once and
-    # checkpointed, so the joins below do not re-run the text models.
-    reports = report_topic_features(spark, source_dir).withColumn("date", F.date_add("date", report_lag_days))
-    reports = cut_lineage(_daily_filled(reports, REPORT_TOPICS, start[:10], last_day))
-    msgs = cut_lineage(_daily_filled(message_topic_features(spark, source_dir), MESSAGE_TOPICS, start[:10], last_day))
-    grid_weather = cut_lineage(grid_weather)
-    joined = (panel.join(grid_weather, on=["location_uid", "hour_start"], how="left")
-              .withColumn("date", F.to_date("hour_start"))
-              .join(reports, on="date", how="left").join(msgs, on="date", how="left"))
-    joined = calendar_columns(joined)
-    return joined.select(
-        "location_uid", "hour_start", "is_alarm_active",
-        F.col("location_uid").cast("double").alias("location_id"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES[1:]])
+                        end: str = PERIOD_END, fitted_before: str = TRAIN_END) -> DataFrame:
+    """The ordered 94-feature hourly panel per location with the label. Fill
+    values and text models are fitted on the time before ``fitted_before``."""
+    feeds = source_feeds(spark, source_dir).stored()
+    return feature_panel(feeds, Preparation.fit(feeds, fitted_before, start), start, end)
 
 
 # --- classifiers on the feature panel ---------------------------------------
@@ -195,7 +142,7 @@ def model_frame(panel: DataFrame, validation_share: float = 0.2) -> DataFrame:
                        (bucket < int(validation_share * 100)).alias("is_validation"))
 
 
-def _evaluate(scored: DataFrame, split: str) -> DataFrame:
+def evaluate_scores(scored: DataFrame, split: str) -> DataFrame:
     pairs = scored.select("score", F.col("label").cast("int").alias("label"),
                           F.when(F.col("score") > THRESHOLD, 1).otherwise(0).alias("prediction"),
                           F.lit(split).alias("split"))
@@ -208,7 +155,7 @@ def _evaluate(scored: DataFrame, split: str) -> DataFrame:
 
 def _fit_and_report(spark: SparkSession, source_dir: str, name: str, make_estimator,
                     model_dir: str | None = None) -> DataFrame:
-    panel = build_feature_panel(spark, source_dir)
+    panel = cut_lineage(build_feature_panel(spark, source_dir))
     train = cut_lineage(model_frame(panel.filter(_training())))
     test = cut_lineage(model_frame(panel.filter(~_training())))
     model = make_estimator().fit(train)
@@ -216,7 +163,7 @@ def _fit_and_report(spark: SparkSession, source_dir: str, name: str, make_estima
     out = None
     for split, data in (("train", train), ("test", test)):
         scored = ML.positive_probability(model.transform(data))
-        part = _evaluate(scored, split)
+        part = evaluate_scores(scored, split)
         out = part if out is None else out.unionByName(part)
     return out.select(F.lit(name).alias("model"), "*")
 
@@ -245,10 +192,6 @@ def train_mlp(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fit_and_report(spark, source_dir, "mlp", make)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 # Reference SQL (DuckDB).
 _Z = ", ".join(
     f"({c}::DOUBLE - (SELECT avg({c}::DOUBLE) FROM tr)) / coalesce(nullif((SELECT stddev_pop({c}::DOUBLE) FROM tr), 0), 1)"
@@ -277,12 +220,24 @@ FROM f JOIN n ON n.r < f.hi GROUP BY f.fold"""
 
 # --- backtests and feature rankings -----------------------------------------
 
-def numbered_feature_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feature panel checkpointed, each row numbered in (hour, location) order."""
-    return cut_lineage(ML.numbered_by_time(build_feature_panel(spark, source_dir), "hour_start", "location_uid"))
+def numbered_feature_panel(feeds: Feeds, fitted_before: str) -> DataFrame:
+    """The feature panel stored, each row numbered in (hour, location) order."""
+    panel = feature_panel(feeds, Preparation.fit(feeds, fitted_before), PERIOD_START, PERIOD_END)
+    return cut_lineage(ML.numbered_by_time(panel, "hour_start", "location_uid"))
+
+
+def fold_panels(spark: SparkSession, source_dir: str, k: int = 3):
+    """(fold, first test row, row after the last, panel) of each expanding-window fold.
+    Everything the panel's preparation learns comes from hours before the test rows."""
+    feeds = source_feeds(spark, source_dir).stored()
+    grid = cut_lineage(ML.numbered_by_time(hour_grid(feeds.locations, "location_uid", PERIOD_START, PERIOD_END),
+                                           "hour_start", "location_uid"))
+    for fold, (lo, hi) in enumerate(ML.fold_bounds(grid.count(), k)):
+        first_test = grid.where(F.col("_row") == lo).select(F.col("hour_start").cast("string")).first()
+        yield fold, lo, hi, numbered_feature_panel(feeds, first_test[0])
 
 
-def _estimators(n_features: int) -> dict:
+def _estimators(n_features: int, n_rows: int, rounds: int | None = None) -> dict:
     from pyspark.ml.feature import StandardScaler
     from pyspark.ml.regression import LinearRegression
 
@@ -292,9 +247,9 @@ def _estimators(n_features: int) -> dict:
     return {
         "linear": scaled(LinearRegression(featuresCol="features", labelCol="label", solver="normal",
                                           predictionCol="score")),
-        "logistic": scaled(ML.logistic("w", reg=0.0, max_iter=200, tol=1e-6)),
+        "logistic": scaled(ML.logistic("w", reg=1.0 / n_rows)),
         "forest": scaled(ML.forest("w")),
-        "boosted": scaled(ML.boosted("w", "is_validation")),
+        "boosted": scaled(ML.boosted("w", "is_validation", **({"maxIter": rounds} if rounds else {}))),
         "mlp": scaled(ML.perceptron(n_features)),
     }
 
@@ -308,47 +263,68 @@ def _model_weights(name: str, fitted: PipelineModel) -> list[float]:
     return []
 
 
-def backtest(spark: SparkSession, source_dir: str, k: int = 3, models: tuple[str, ...] | None = None):
-    """Fit every classifier on each expanding-window fold and score its test
-    rows. Returns (metrics per model and fold, weights per model, fold and
-    feature)."""
-    panel = numbered_feature_panel(spark, source_dir)
-    n = panel.count()
-    rows, weights = [], []
-    results = None
-    estimators = _estimators(len(MODEL_FEATURES))
-    for fold, (lo, hi) in enumerate(ML.fold_bounds(n, k)):
+def fold_scores(spark: SparkSession, source_dir: str, models: tuple[str, ...], k: int = 3, rounds: int | None = None):
+    """Fits classifiers on each fold and scores its test rows: (name, fold, first test
+    row, row after the last, fitted model, scored rows) one after another."""
+    for fold, lo, hi, panel in fold_panels(spark, source_dir, k):
         train = cut_lineage(model_frame(panel.filter(F.col("_row") < lo)).withColumnRenamed("features", "raw_features"))
         test = cut_lineage(model_frame(panel.filter((F.col("_row") >= lo) & (F.col("_row") < hi)))
                            .withColumnRenamed("features", "raw_features"))
-        for name, est in estimators.items():
-            if models and name not in models:
-                continue
-            fitted = est.fit(train)
+        estimators = _estimators(len(MODEL_FEATURES), max(lo, 1), rounds)
+        for name in models:
+            fitted = estimators[name].fit(train)
             scored = fitted.transform(test)
             if name != "linear":
                 scored = ML.positive_probability(scored)
-            cut = 0.5 if name == "linear" else THRESHOLD
-            pairs = scored.select("score", F.col("label").cast("int").alias("label"),
-                                  F.when(F.col("score") > cut, 1).otherwise(0).alias("prediction"),
-                                  F.lit(name).alias("model"), F.lit(fold).alias("fold"))
-            by = ["model", "fold"]
-            rates = M.classification_metrics(pairs, by)
-            auc = M.roc_auc(pairs, by).select(*by, F.col("auc").alias("roc_auc"))
-            tuned = M.best_f1_threshold(M.pr_curve(pairs, by), by).select(
-                *by, F.col("threshold").alias("tuned_threshold"), F.col("f1").alias("tuned_f1"),
-                F.col("precision").alias("tuned_precision"), F.col("recall").alias("tuned_recall"))
-            part = rates.join(auc, on=by).join(tuned, on=by, how="left").select(
-                *by, F.lit(lo).alias("train_rows"), F.lit(hi - lo).alias("test_rows"), F.lit(cut).alias("threshold"),
-                "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "roc_auc",
-                "tuned_threshold", "tuned_precision", "tuned_recall", "tuned_f1")
-            part = cut_lineage(part)
-            results = part if results is None else results.unionByName(part)
-            weights += [(name, fold, MODEL_FEATURES[j], float(w)) for j, w in enumerate(_model_weights(name, fitted))]
+            yield name, fold, lo, hi, fitted, scored.select(
+                "score", F.col("label").cast("int").alias("label"), F.lit(name).alias("model"), F.lit(fold).alias("fold"))
+
+
+def backtest(spark: SparkSession, source_dir: str, k: int = 3,
+             models: tuple[str, ...] = ("linear", "logistic", "forest", "boosted", "mlp"), rounds: int | None = None):
+    """Fit classifiers on each expanding-window fold and score its test
+    rows. Returns (metrics per model and fold, weights per model, fold and
+    feature)."""
+    weights, results, by = [], None, ["model", "fold"]
+    for name, fold, lo, hi, fitted, scored in fold_scores(spark, source_dir, models, k, rounds):
+        cut = 0.5 if name == "linear" else THRESHOLD
+        pairs = cut_lineage(scored.withColumn("prediction", F.when(F.col("score") > cut, 1).otherwise(0)))
+        rates = M.classification_metrics(pairs, by)
+        auc = M.roc_auc(pairs, by).select(*by, F.col("auc").alias("roc_auc"))
+        tuned = M.best_f1_threshold(M.pr_curve(pairs, by), by).select(
+            *by, F.col("threshold").alias("tuned_threshold"), F.col("f1").alias("tuned_f1"),
+            F.col("precision").alias("tuned_precision"), F.col("recall").alias("tuned_recall"))
+        part = cut_lineage(rates.join(auc, on=by).join(tuned, on=by, how="left").select(
+            *by, F.lit(lo).alias("train_rows"), F.lit(hi - lo).alias("test_rows"), F.lit(cut).alias("threshold"),
+            "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "roc_auc",
+            "tuned_threshold", "tuned_precision", "tuned_recall", "tuned_f1"))
+        results = part if results is None else results.unionByName(part)
+        weights += [(name, fold, MODEL_FEATURES[j], float(w)) for j, w in enumerate(_model_weights(name, fitted))]
     weight_df = spark.createDataFrame(weights, "model string, fold int, feature string, weight double")
     return results, weight_df
 
 
+def backtest_precision_floor(spark: SparkSession, source_dir: str, floor: float = 0.4, k: int = 3,
+                             models: tuple[str, ...] = ("logistic", "forest", "boosted", "mlp"),
+                             rounds: int | None = None) -> DataFrame:
+    """Per classifier and time fold, the score threshold with the highest recall
+    whose precision on the test rows is at least ``floor``, and the metrics there.
+    If none qualifies, these are null."""
+    parts, by = None, ["model", "fold"]
+    for *_, scored in fold_scores(spark, source_dir, models, k, rounds):
+        part = cut_lineage(scored)
+        parts = part if parts is None else parts.unionByName(part)
+    chosen = M.precision_floor_threshold(M.pr_curve(parts, by), by, floor).select(*by, "threshold")
+    hit = F.when(F.col("score") >= F.col("threshold"), 1).otherwise(0)
+    rates = M.classification_metrics(parts.join(chosen, by).withColumn("prediction", hit), by)
+    sizes = parts.groupBy(*by).agg(F.count(F.lit(1)).alias("test_rows"), F.sum("label").alias("positives"))
+    auc = M.roc_auc(parts, by).select(*by, F.col("auc").alias("roc_auc"))
+    return sizes.join(auc, by, "left").join(chosen, by, "left").join(rates.drop("positives", "threshold"), by, "left").select(
+        F.when(F.col("model") == "mlp", "perceptron").otherwise(F.col("model")).alias("classifier"), "fold", "test_rows",
+        "positives", "threshold", *[F.col(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")],
+        "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
 def backtest_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per classifier (linear, logistic, forest, boosted, perceptron) and time
     fold: confusion counts and rates at the fixed threshold, ROC AUC, and the
@@ -373,12 +349,10 @@ def permutation_importance(spark: SparkSession, source_dir: str, repeats: int =
     feature's values are permuted among the test rows, over ``repeats``
     seeded permutations. All feature x repeat scorings run as one batch; each
     permutation is drawn within random buckets of about 100,000 rows."""
-    panel = numbered_feature_panel(spark, source_dir)
-    n = panel.count()
-    lo, hi = ML.fold_bounds(n, 3)[-1]
+    *_, (_, lo, hi, panel) = fold_panels(spark, source_dir)
     train = model_frame(panel.filter(F.col("_row") < lo)).withColumnRenamed("features", "raw_features")
     test_rows = panel.filter((F.col("_row") >= lo) & (F.col("_row") < hi))
-    model = _estimators(len(MODEL_FEATURES))["boosted"].fit(cut_lineage(train))
+    model = _estimators(len(MODEL_FEATURES), lo)["boosted"].fit(cut_lineage(train))
     m = hi - lo
     buckets = max(1, -(-m // PERMUTATION_BUCKET_ROWS))
     n_feat = len(MODEL_FEATURES)

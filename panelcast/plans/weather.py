@@ -297,26 +297,39 @@ MEDIAN_FILLED = ["dew", "snow", "temp", "precip", "tempmax", "tempmin", "winddir
                  "windgust", "moonphase", "snowdepth", "windspeed", "cloudcover", "visibility", "precipcover"]
 
 
-def weather_features(hours: DataFrame) -> DataFrame:
-    """The 23 hourly weather model features from weather hours: range
-    corrections, per location-day interpolation of temp and pressure, a
-    constant for missing visibility, column medians for what is still
-    missing, precipitation flags and daylight seconds."""
+def corrected_hours(hours: DataFrame) -> DataFrame:
+    """Weather hours after range corrections, per location-day interpolation of
+    temp and pressure, and a constant for missing visibility."""
     df = hours
     for c, (lo, hi) in VALID_RANGES.items():
         df = df.withColumn(c, F.when(F.col(c).between(lo, hi), F.col(c)))
     df = interpolate_by_position(df, ["temp", "pressure"], ["location_uid", F.to_date("ts")], "ts")
-    df = df.withColumn("visibility", F.coalesce(F.col("visibility"), F.lit(VISIBILITY_FILL)))
-    # The medians and the output both read the corrected hours; stored once,
-    # the flattening and interpolation windows are not recomputed per branch.
-    df = cut_lineage(df)
-    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
-                                        for c in MEDIAN_FILLED])))
-    medians = exact_percentiles(long, "value", ["column"], [0.5], ["median"])
-    # One scalar subquery holding every column's median.
-    med_row = medians.groupBy().pivot("column", MEDIAN_FILLED).agg(F.first("median"))
-    med = med_row.select(F.struct(*MEDIAN_FILLED)).scalar()
-    med_cols = {c: med.getField(c) for c in MEDIAN_FILLED}
+    return df.withColumn("visibility", F.coalesce(F.col("visibility"), F.lit(VISIBILITY_FILL)))
+
+
+def column_medians(corrected: DataFrame) -> DataFrame:
+    """(column, median) of each numeric weather column over its reported values."""
+    long = corrected.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                               for c in MEDIAN_FILLED])))
+    return exact_percentiles(long, "value", ["column"], [0.5], ["median"]).select("column", "median")
+
+
+def weather_features(hours: DataFrame, medians: dict[str, float | None] | None = None) -> DataFrame:
+    """The 23 hourly weather model features from weather hours: corrections,
+    column medians for what is still missing, precipitation flags and daylight
+    seconds. ``medians`` are known fill values, such as those a model was trained
+    with; without them they are taken from ``hours``."""
+    df = corrected_hours(hours)
+    if medians is None:
+        # The medians and the output both read the corrected hours; stored once,
+        # the flattening and interpolation windows are not recomputed per branch.
+        df = cut_lineage(df)
+        # One scalar subquery holding every column's median.
+        med_row = column_medians(df).groupBy().pivot("column", MEDIAN_FILLED).agg(F.first("median"))
+        med = med_row.select(F.struct(*MEDIAN_FILLED)).scalar()
+        med_cols = {c: med.getField(c) for c in MEDIAN_FILLED}
+    else:
+        med_cols = {c: F.lit(medians.get(c)).cast("double") for c in MEDIAN_FILLED}
     flags = category_flags(F.col("preciptype"), "membership")
     sunrise = seconds_after_midnight(F.col("sunrise"))
     sunset = seconds_after_midnight(F.col("sunset"))
