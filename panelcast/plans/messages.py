@@ -6,6 +6,8 @@ time is Europe/Kyiv wall clock.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from panelcast.functions.time import iso_to_local
 from panelcast.operators.intervals import hour_grid
 from panelcast.plans.panels import PANEL_GRID_CTE, PERIOD_END, PERIOD_START, location_entities
 from panelcast.session import LOCAL_ZONE, run_folder
+from panelcast.sources.schemas import CHANNEL_MESSAGES
 from panelcast.sources.store import insert_ignore, read_stored, replace_keys
 from panelcast.sources.tables import read_table
 
@@ -41,11 +44,34 @@ def ingest_channel_messages(spark: SparkSession, source_dir: str, store_dir: str
     """Load the dumps into the message table keyed by message id (insert-ignore,
     partitioned by local date) and return the stored messages."""
     store_dir = store_dir or run_folder(spark, "message-store")
-    rows = messages(spark, source_dir).withColumn("date", F.to_date("ts"))
-    insert_ignore(spark, rows, store_dir, keys=["message_id"], partition_by=["date"])
+    return store_messages(spark, messages(spark, source_dir), store_dir)
+
+
+def store_messages(spark: SparkSession, rows: DataFrame, store_dir: str) -> DataFrame:
+    """Adds messages whose id is not stored yet and returns the table."""
+    insert_ignore(spark, rows.withColumn("date", F.to_date("ts")), store_dir, keys=["message_id"], partition_by=["date"])
     return read_stored(spark, store_dir).select(*MESSAGE_COLUMNS)
 
 
+def read_message_csv(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
+    """Message exports as CSV with a header line, UTF-8, text in double quotes and quotes
+    inside it doubled. Every text comes back as it was written: line breaks of any kind,
+    backslashes, separators, outer white space, words such as null. Empty fields and empty
+    texts are null. A quoted text may hold line breaks, so a file can't be split and is
+    read by one task; exports should come in files that a task can take."""
+    return spark.read.schema(CHANNEL_MESSAGES).csv(
+        paths, sep=sep, header=True, multiLine=True, lineSep="\n", encoding="UTF-8", quote='"', escape='"', nullValue="", emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST", maxCharsPerColumn=-1)
+
+
+def ingest_message_exports(spark: SparkSession, exports: dict[str, str], store_dir: str | None = None) -> DataFrame:
+    """Load CSV exports, given as separator and path, into the message table keyed by
+    message id, with the same rules as dumps. A rerun adds nothing."""
+    store_dir = store_dir or run_folder(spark, "message-store")
+    parts = [read_message_csv(spark, path, sep) for sep, path in exports.items()]
+    return store_messages(spark, clean_messages(reduce(DataFrame.unionByName, parts)), store_dir)
+
+
 def daily_documents(msgs: DataFrame) -> DataFrame:
     """One document per local date: the day's messages of all channels joined
     by newlines in (ts, message_id) order, the last ts and the count."""
