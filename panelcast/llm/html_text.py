@@ -38,14 +38,16 @@ LABELLED_PAGES = [
     [(35, 2, 1, 0, 0), (120, 0, 0, 0, 1), (20, 0, 0, 0, 1), (64, 4, 0, 0, 1), (2, 2, 0, 0, 0), (3, 3, 0, 0, 0), (2, 0, 0, 0, 0)],
     # an article of short lines
     [(4, 0, 0, 1, 1), (2, 0, 0, 1, 1), (1, 1, 0, 1, 1), (3, 0, 0, 1, 1), (15, 0, 1, 0, 0), (2, 1, 1, 1, 0), (7, 0, 0, 1, 1), (1, 0, 0, 1, 1)],
-    # articles that end the page
+    # texts that end the page, also after paragraphs with links
+    [(9, 0, 0, 1, 1), (45, 2, 0, 1, 1), (30, 0, 0, 1, 1)], [(9, 0, 0, 1, 1), (20, 4, 0, 1, 1), (12, 0, 0, 1, 1)],
+    [(70, 3, 0, 0, 1), (40, 0, 0, 0, 1)], [(60, 0, 0, 0, 1), (25, 2, 0, 0, 1), (18, 0, 0, 0, 1)], [(60, 0, 0, 0, 1), (50, 1, 0, 0, 1), (12, 0, 0, 0, 1)],
     [(1, 0, 0, 1, 1)],
     [(2, 2, 1, 0, 0), (50, 0, 0, 1, 1), (2, 0, 0, 1, 1)],
     [(1, 1, 1, 0, 0), (3, 0, 0, 1, 1), (3, 0, 0, 1, 1)],
 ]
 
 #: Elements whose content is never text, that stand beside the text, and that do not end a block.
-SILENT = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "select", "textarea", "button"}
+SILENT = {"script", "style", "noscript", "template", "svg", "title", "iframe", "object", "select", "textarea", "button"}
 ASIDE = {"nav", "aside", "form", "dialog", "menu", "footer", "header"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -74,7 +76,7 @@ FIRM_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
 #: Words that tell that it holds the text.
 ARTICLE_NAMES = {"article", "content", "entry", "main", "post", "story"}
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
 #: Elements of a page, not of a form to fill in.
 PAGE_PARTS = re.compile(r"<(?:h1|article|main|nav|header|footer)\b", re.I)
 FORM_END = re.compile(r"</form\s*>", re.I)
@@ -119,6 +121,8 @@ def page_blocks(page: str | None) -> list[Block]:
     opened: list[tuple[str, int, bool]] = []  # element, whether inside something aside, inside an article
     aside, article, in_form = 0, False, False
     links, block, new = 0, None, True
+    markup_end = page.rfind(">") + 1  # without this bound, each of many open tags would be followed to the end
+    unclosed: set[str] = set()  # silent elements that nothing closes from here on
 
     def read(upto: int) -> None:
         nonlocal block, new
@@ -132,14 +136,22 @@ def page_blocks(page: str | None) -> list[Block]:
                 if links:
                     block.linked.append(text)
 
-    while m := MARKUP.search(page, at):
+    while m := MARKUP.search(page, at, markup_end):
         read(m.start())
         at, name = m.end(), (m[2] or "").lower()
         if not name:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)
             continue
         if name in SILENT and not m[1] and not m[3].endswith("/"):
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at, new = (end.end() if end else len(page)), new or name not in INLINE | {"button"}
+            end = None if name in unclosed else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            new = new or name != "button"
+            if end:
+                at = end.end()
+            else:  # code runs to the end of the page, other elements to the next tag
+                unclosed.add(name)
+                following = -1 if name in ("script", "style") else page.find("<", at)
+                at = len(page) if following < 0 else following
         elif name in INLINE:
             links = (links + 1 if not m[1] else max(0, links - 1)) if name == "a" else links
             if name == "br" and not new:
@@ -171,7 +183,8 @@ def page_blocks(page: str | None) -> list[Block]:
             if name not in VOID and (beside or name not in UNCLOSED):
                 opened.append((name, aside, article))
                 aside, article = max(aside, beside), article or holds
-    read(len(page))
+    comment = page.find("<!--", at)
+    read(len(page) if comment < 0 else comment)
     return blocks
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import OrderedDict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Splits text into the words within which pairs are merged.
@@ -32,6 +34,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ROLLING, CUT_EVERY, CONTEXT = 48, 256, 32
 #: Chunks whose ids a task keeps; the one used longest ago makes room and is encoded again if it returns.
 KEPT_CHUNKS = 20_000
+#: Runs of white space beyond this many characters overflow tiktoken's splitter; the tokenizers library takes them.
+LONG_SPACE = 100_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _WEIGHTS = np.random.default_rng(7).integers(1, 1 << 62, 256, np.uint64)
@@ -72,15 +76,27 @@ def chunks(text: str | None) -> list[bytes]:
     return [raw[a:b] for a, b in zip([0, *cuts], [*cuts, len(raw)]) if a < b]
 
 
+@lru_cache(maxsize=1)
+def load_library(vocabulary: str) -> Tokenizer:
+    """The same vocabulary in the tokenizers library, which is slower but takes any text."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers the ids of the chunks."""
 
     def __init__(self, vocabulary: str, kept: int = KEPT_CHUNKS):
-        self.encoding, self.kept = load_encoding(vocabulary), kept
+        self.vocabulary, self.encoding, self.kept = vocabulary, load_encoding(vocabulary), kept
         self.known: OrderedDict[bytes, np.ndarray] = OrderedDict()
 
     def ids(self, raw: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode(raw.decode(errors="replace"), allowed_special="all"), np.int32)
+        text = raw.decode(errors="replace")
+        if len(text) > LONG_SPACE and max((m.end() - m.start() for m in re.finditer(r"\s+", text)), default=0) > LONG_SPACE:
+            return np.array(load_library(self.vocabulary).encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self.encoding.encode(text, allowed_special="all"), np.int32)
 
     def reused(self, chunk: bytes) -> np.ndarray:
         key = xxhash.xxh3_128_digest(chunk)

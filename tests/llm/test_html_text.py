@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from panelcast.llm import html_text as h
@@ -56,3 +58,30 @@ def test_wrappers_named_after_something_else_keep_the_text(tree, before, after):
 def test_what_stands_beside_the_text_stays_out(beside):
     page = f"<body><main><h1>A headline</h1><p>{TEXT}</p><p>{TEXT}</p></main>{beside}<p>{TEXT}"
     assert [b.aside for b in h.page_blocks(page)] == [False] * 3 + [True]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>A title</title><meta charset=x><body><article><p>{}</p><p>{}</p></article>",
+    "<html><head><title>A title<style>p {{}}</style><article><p>{}</p><p>{}</p></article>",
+    "<article><button>Menu<p>{}</p><p>{}</p></article>", "<article><select><option>Menu<p>{}</p><p>{}</p></article>",
+    "<article><p>{}</p><p>{}</p></article><!-- never closed", "<article><p>{}</p><p>{}</p></article><!-- never <b>closed</b> either",
+])
+def test_elements_left_open_hide_no_text(tree, page):
+    assert h.main_text(page.format(TEXT, TEXT), tree).replace("Menu\n", "").split("\n")[-2:] == [TEXT, TEXT]
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("links", ["<a href=x>one link</a>", "<a href=x>a link of a few more words</a> and <a href=y>another</a>"])
+@pytest.mark.parametrize("last", [12, 20, 60])
+def test_last_paragraph_after_links_stays(tree, wrapper, links, last):
+    ending = " ".join(["word"] * last)
+    page = f"<body><nav><a href=1>Start</a></nav><{wrapper}><h1>A headline of some words</h1><p>{TEXT}</p><p>{TEXT} {links}</p><p>{ending}</p></{wrapper}></body>"
+    assert h.main_text(page, tree).split("\n")[-1] == ending
+
+
+@pytest.mark.parametrize("part", ["<", "<a ", "<a<", "<!", "<a '", '<button>', "<p class="])
+def test_broken_markup_takes_linear_time(part):
+    for end in ("", ">"):
+        start = time.process_time()
+        h.page_blocks(part * (1_000_000 // len(part)) + end)
+        assert time.process_time() - start < 10

@@ -28,6 +28,13 @@ def test_ids_and_round_trip_equal_the_tokenizer(reference):
         assert encoder.encoding.decode(ids.tolist()) == reference.decode(ids.tolist(), skip_special_tokens=False) == text
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 700_000, "a b " + "\t " * 400_000 + "c d"])
+def test_very_long_white_space(reference, text):
+    encoder = tokens.ChunkEncoder(tokens.vocabulary_file())
+    ids = encoder.encode(text).tolist()
+    assert ids == reference.encode(text, add_special_tokens=False).ids and encoder.encoding.decode(ids) == text
+
+
 def test_equal_passages_are_cut_alike():
     rng = random.Random(4)
     passage = " ".join(str(rng.random()) for _ in range(3000))
