@@ -8,15 +8,25 @@ in a folder of its own, so that a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.llm import decontamination, quality, secret_scan, simhash, tokens
 from panelcast.session import cut_lineage
 
 
+def _carried(documents: DataFrame) -> DataFrame:
+    """The texts with all other columns in one, whose names then can't clash with those of a stage."""
+    return documents.select("text", F.struct(*[f"`{c}`" for c in documents.columns if c != "text"]).alias("carried"))
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text" if c == "text" else f"carried.`{c}`").alias(c) for c in columns])
+
+
 def keep_fit_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Drops noisy and abusive documents."""
     model = quality.fit_quality_model(documents, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return model.score(documents).where("keep").select(documents.columns)
+    return _restored(model.score(_carried(documents)).where("keep"), documents.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +37,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, sf_di
 def drop_contaminated_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more are passages of benchmark items."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.find_benchmark_passages(documents, benchmark).where("not contaminated").select(documents.columns)
+    found = decontamination.find_benchmark_passages(_carried(documents), benchmark)
+    return _restored(found.where("not contaminated"), documents.columns)
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
