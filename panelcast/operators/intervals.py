@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.time import (
-    MICROS_PER_MINUTE, add_micros, hour_ceil, hour_floor, micros_between, ntz_literal,
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, add_micros, hour_ceil, hour_floor, micros_between, ntz_literal, ntz_micros,
 )
 
 START, END = "start_ts", "end_ts"
@@ -270,29 +270,48 @@ def fill_sentinel(df: DataFrame, column: str, factor: float = 3.0, out: str | No
     return df.withColumn(out or column, F.coalesce(F.col(column), top * F.lit(factor)))
 
 
+# Bucket sizes for probes, from one hour to some 120 years.
+BUCKET_MICROS = [16 ** level * MICROS_PER_HOUR for level in range(6)]
+
+
+def _bucket_starts(first: Column, last: Column, size: Column) -> Column:
+    """Starts of the buckets of ``size`` microseconds from the one holding ``first`` to that of ``last``."""
+    return F.sequence(first - F.pmod(first, size), last - F.pmod(last, size), size)
+
+
+def length_buckets(intervals: DataFrame, key: str) -> DataFrame:
+    """Each interval in the one or two buckets it touches of the smallest size
+    that is no shorter than itself, so that a long interval has few rows."""
+    length = micros_between(F.col(START), F.col(END))
+    size = F.lit(BUCKET_MICROS[-1])
+    for micros in reversed(BUCKET_MICROS[:-1]):
+        size = F.when(length <= micros, F.lit(micros)).otherwise(size)
+    first = ntz_micros(F.col(START))
+    last = F.greatest(first, ntz_micros(F.col(END)) - 1)
+    return intervals.select(F.col(key).alias("_k"), F.col(START).alias("_s"), F.col(END).alias("_e"), size.alias("_size"),
+                            F.explode(_bucket_starts(first, last, size)).alias("_bucket"))
+
+
 def probe_overlaps(probes: DataFrame, intervals: DataFrame, key: str, probe_id: list[str],
                    lo: str, hi: str, closed_point: bool = False) -> DataFrame:
     """For each probe row: whether some interval of its entity overlaps the
     probe window ``[lo, hi)`` (``s < hi`` and ``e > lo``), or, with
     ``closed_point``, contains the instant ``lo`` (``s <= lo < e``).
 
-    Both sides are exploded to the hour buckets they touch and joined on
-    ``(key, hour)``, so the range condition is only evaluated between rows
-    sharing an hour."""
-    hour = F.expr("INTERVAL 1 HOUR")
-    last_probe_hour = hour_floor(F.col(lo) if closed_point else add_micros(F.col(hi), -1))
-    probe_hours = probes.select(
-        *probe_id, key, lo, hi,
-        F.explode(F.sequence(hour_floor(F.col(lo)), F.greatest(hour_floor(F.col(lo)), last_probe_hour), hour))
-        .alias("_h"))
-    iv_hours = intervals.select(
-        F.col(key).alias("_k"), F.col(START).alias("_s"), F.col(END).alias("_e"),
-        F.explode(F.sequence(hour_floor(F.col(START)), hour_floor(F.col(END)), hour)).alias("_h"))
+    Intervals lie in buckets of about their own length, and a probe looks into
+    its buckets of every size, so the range condition is only evaluated between
+    rows sharing a bucket. Probe windows are meant to be short, such as an hour."""
+    first = ntz_micros(F.col(lo))
+    last = first if closed_point else F.greatest(first, ntz_micros(F.col(hi)) - 1)
+    sizes = F.explode(F.array(*[F.lit(size) for size in BUCKET_MICROS]))
+    looked = probes.withColumn("_size", sizes).select(
+        *probe_id, F.col(key).alias("_k"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), "_size",
+        F.explode(_bucket_starts(first, last, F.col("_size"))).alias("_bucket"))
     if closed_point:
-        hit = (F.col("_s") <= F.col(lo)) & (F.col("_e") > F.col(lo))
+        hit = (F.col("_s") <= F.col("_lo")) & (F.col("_e") > F.col("_lo"))
     else:
-        hit = (F.col("_s") < F.col(hi)) & (F.col("_e") > F.col(lo))
-    joined = probe_hours.join(iv_hours, (probe_hours[key] == iv_hours["_k"]) & (probe_hours["_h"] == iv_hours["_h"]))
+        hit = (F.col("_s") < F.col("_hi")) & (F.col("_e") > F.col("_lo"))
+    joined = looked.join(length_buckets(intervals, key), on=["_k", "_size", "_bucket"])
     hits = joined.filter(hit).select(*probe_id).distinct().withColumn("_hit", F.lit(True))
     return probes.join(hits, on=probe_id, how="left").withColumn(
         "overlaps", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")

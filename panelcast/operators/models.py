@@ -8,8 +8,10 @@ the driver; rows stay in Spark.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import SparkContext
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
+    GBTClassificationModel, GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -98,11 +100,8 @@ def logistic(weight_col: str | None, reg: float, max_iter: int = 2000, tol: floa
 
 # Reference hyper-parameters of the classifiers, mapped to their MLlib settings.
 FOREST_PRESET = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt"}
-# At this step size a round improves the loss by less than MLlib's default
-# tolerance, which would end training after one tree; with tolerance 0 it ends
-# only when a round no longer improves the loss on the validation rows.
-BOOSTED_PRESET = {"stepSize": 0.01, "maxIter": 400, "maxDepth": 6, "minInstancesPerNode": 40, "maxBins": 255,
-                  "validationTol": 0.0, "validation_fraction": 0.2}
+BOOSTED_PRESET = {"stepSize": 0.01, "maxIter": 400, "maxDepth": 6, "minInstancesPerNode": 40, "maxBins": 255}
+PATIENCE = 30
 # MLlib's perceptron has no L2 penalty or validation-based stopping; a short
 # iteration budget stands in for early stopping.
 MLP_PRESET = {"hidden": 100, "maxIter": 40, "stepSize": 0.03}
@@ -114,14 +113,52 @@ def forest(weight_col: str | None, seed: int = 42, **params) -> RandomForestClas
     return rf.setWeightCol(weight_col) if weight_col else rf
 
 
-def boosted(weight_col: str | None, validation_col: str | None, seed: int = 42, **params) -> GBTClassifier:
-    settings = {k: v for k, v in {**BOOSTED_PRESET, **params}.items() if k != "validation_fraction"}
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **settings)
+def best_round(losses: list[float], patience: int = PATIENCE) -> int:
+    """The round (from 1) with the least loss before ``patience`` rounds in a
+    row brought no lower one. Without any loss to compare, the last round."""
+    best, least = len(losses), float("inf")
+    for number, loss in enumerate(losses, start=1):
+        if loss < least:
+            best, least = number, loss
+        elif number - best >= patience:
+            break
+    return best
+
+
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The boosted model as it stood after its first ``n`` rounds."""
+    java, fitted, fitted_weights = model._java_obj, model._java_obj.trees(), model.treeWeights
+    gateway = SparkContext._active_spark_context._gateway
+    trees = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(gateway.jvm.double, n)
+    for i in range(n):
+        trees[i], weights[i] = fitted[i], fitted_weights[i]
+    cut = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        java.uid(), trees, weights, model.numFeatures, model.numClasses)
+    return model._copyValues(GBTClassificationModel(cut))
+
+
+class HeldOutBoosting(Estimator):
+    """Boosted trees fitted on the rows where ``held_out`` is false and cut back
+    to the round that did best on the others. MLlib's own validation stops at
+    the first round without improvement, which a noisy loss reaches early."""
+
+    def __init__(self, trees: GBTClassifier, held_out: str, patience: int = PATIENCE):
+        super().__init__()
+        self.trees, self.held_out, self.patience = trees, held_out, patience
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        model = self.trees.fit(dataset.where(~F.col(self.held_out)))
+        losses = model.evaluateEachIteration(dataset.where(self.held_out))
+        return first_trees(model, best_round(losses, self.patience))
+
+
+def boosted(weight_col: str | None, validation_col: str | None, seed: int = 42, patience: int = PATIENCE,
+            **params) -> Estimator:
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **{**BOOSTED_PRESET, **params})
     if weight_col:
         gbt = gbt.setWeightCol(weight_col)
-    if validation_col:
-        gbt = gbt.setValidationIndicatorCol(validation_col)
-    return gbt
+    return HeldOutBoosting(gbt, validation_col, patience) if validation_col else gbt
 
 
 def perceptron(n_features: int, seed: int = 42, **params) -> MultilayerPerceptronClassifier:

@@ -18,6 +18,7 @@ from panelcast.sources.tables import read_table, small_side
 
 INTERVAL_COLUMNS = ["alert_id", "location_uid", "oblast_id", "alert_type", "start_ts", "end_ts"]
 REJECT_REASONS = ["bad_time", "open", "reversed", "unknown_oblast"]
+RESOLVED = "resolved"
 
 
 def alert_states(records: DataFrame) -> DataFrame:
@@ -114,6 +115,29 @@ def store_intervals(spark: SparkSession, intervals: DataFrame, table_dir: str) -
                          order=[F.col("alert_id")], partition_by=["start_date"])
 
 
+def store_quarantine(spark: SparkSession, classified: DataFrame, table_dir: str) -> None:
+    """Add rejected alerts to the quarantine's log, and a row with the reason
+    ``resolved`` for alerts rejected earlier that are valid now."""
+    columns = ["alert_id", "updated_at", "reason"]
+    rejected = quarantine_rows(classified).join(classified.select("alert_id", "updated_at"), on="alert_id")
+    earlier = quarantined(spark, table_dir)
+    if earlier is not None:
+        valid = classified.where(F.col("reason").isNull()).select("alert_id", "updated_at", F.lit(RESOLVED).alias("reason"))
+        rejected = rejected.unionByName(valid.join(earlier.select("alert_id"), on="alert_id", how="left_semi"),
+                                        allowMissingColumns=True)
+    insert_ignore(spark, rejected, table_dir, keys=columns)
+
+
+def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The alerts in quarantine now, each with the reason of its latest record
+    (None before the first ingest)."""
+    log = read_stored(spark, table_dir)
+    if log is None:
+        return None
+    latest = F.max_by(F.struct(*log.columns), F.struct("updated_at", F.col("reason") == RESOLVED)).alias("r")
+    return log.groupBy("alert_id").agg(latest).select("r.*").where(F.col("reason") != RESOLVED)
+
+
 def ingest_alarm_records(spark: SparkSession, source_dir: str, store_dir: str | None = None,
                          zone: str = LOCAL_ZONE) -> DataFrame:
     """Validate the alert records of ``source_dir`` into intervals, store them
@@ -124,8 +148,7 @@ def ingest_alarm_records(spark: SparkSession, source_dir: str, store_dir: str |
         alert_states(read_table(spark, source_dir, "alarm_records")),
         read_table(spark, source_dir, "oblast_aliases"), zone)
     store_intervals(spark, resolve_intervals(classified), f"{store_dir}/intervals")
-    insert_ignore(spark, quarantine_rows(classified), f"{store_dir}/quarantine",
-                  keys=["alert_id"], order=[F.col("reason")])
+    store_quarantine(spark, classified, f"{store_dir}/quarantine")
     stored = read_stored(spark, f"{store_dir}/intervals")
     return stored.select(*INTERVAL_COLUMNS)
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.time import day_start
 from panelcast.operators import metrics as M
 from panelcast.operators.aggregates import exact_percentiles
 from panelcast.operators.relational import join_keys
 from panelcast.operators.intervals import latest_end_at_or_before, probe_overlaps
 from panelcast.plans.alarms import ALARM_STATES_CTE, alarm_intervals
-from panelcast.session import run_folder
+from panelcast.session import cut_lineage, run_folder
 from panelcast.sources.store import insert_ignore, read_stored
 from panelcast.sources.tables import read_table, small_side
 
@@ -140,7 +141,7 @@ METRIC_GOALS = {"recall": 0.8, "precision": 0.3, "roc_auc": 0.8}
 def metric_goal_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per model version and metric: days evaluated, days meeting the goal,
     mean, min, exact quartiles and max of the daily values."""
-    daily = daily_evaluation(spark, source_dir)
+    daily = cut_lineage(daily_evaluation(spark, source_dir))  # a few rows a day, read several times below
     long = daily.select("model_version", F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.lit(g).alias("goal"), F.col(m).cast("double").alias("value"))
         for m, g in METRIC_GOALS.items()]))).filter(F.col("value").isNotNull())
@@ -183,13 +184,12 @@ def store_forecasts_insert_ignore(spark: SparkSession, source_dir: str, store_di
     return read_stored(spark, store_dir).drop("target_date")
 
 
-def _hour_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+def _hour_flags(forecasts: DataFrame) -> DataFrame:
     """Per (location, target hour): the flag of the greatest model version
     (null score counts as false)."""
-    fc = first_forecasts(read_table(spark, source_dir, "forecasts"))
     flag = F.coalesce(F.col("score") > THRESHOLD, F.lit(False))
     top = F.max_by(flag, F.col("model_version")).alias("flag")
-    return fc.groupBy("location_uid", "target_hour").agg(top)
+    return first_forecasts(forecasts).groupBy("location_uid", "target_hour").agg(top)
 
 
 def forecast_lookup(spark: SparkSession, source_dir: str, names: str = "all") -> DataFrame:
@@ -197,15 +197,15 @@ def forecast_lookup(spark: SparkSession, source_dir: str, names: str = "all") ->
     trimmed, case-insensitive; 'all' or empty for every location) as
     ``HH:mm`` -> flag maps, with the last training time of the boosted model
     and the last predicted hour (taken before the location filter)."""
-    flags = _hour_flags(spark, source_dir)
-    last_hour = flags.select(F.max("target_hour")).scalar()
+    forecasts = read_table(spark, source_dir, "forecasts")
+    last_hour = forecasts.select(F.max("target_hour")).scalar()
     registry = read_table(spark, source_dir, "model_registry")
     last_train = registry.filter(F.col("model_name") == "hgb").select(F.max("trained_at")).scalar()
     locations = read_table(spark, source_dir, "locations").select("location_uid", "title")
     wanted = [n.strip().lower() for n in (names or "").split(",") if n.strip()]
     if wanted and wanted != ["all"]:
         locations = locations.filter(F.lower(F.col("title")).isin(wanted))
-    day = flags.filter(F.to_date("target_hour") == F.to_date(last_hour))
+    day = _hour_flags(forecasts.filter(F.col("target_hour") >= day_start(last_hour)))
     entries = F.array_sort(F.collect_list(F.struct(F.date_format("target_hour", "HH:mm").alias("k"),
                                                    F.col("flag").alias("v"))))
     maps = day.groupBy("location_uid").agg(F.map_from_entries(entries).alias("forecast"))
@@ -218,11 +218,13 @@ def forecast_lookup(spark: SparkSession, source_dir: str, names: str = "all") ->
 def forecast_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One JSON document per forecast date: ``{"regions_forecast": {title:
     {"HH:MM": flag}}}`` with titles and hours ascending."""
-    flags = _hour_flags(spark, source_dir)
+    flags = _hour_flags(read_table(spark, source_dir, "forecasts"))
     titles = read_table(spark, source_dir, "locations").select("location_uid", "title")
     rows = flags.join(small_side(titles), on="location_uid").select(
         F.to_date("target_hour").alias("date"), "title",
         F.date_format("target_hour", "HH:mm").alias("hh"), "flag")
+    # Locations that share a title are one entry, flagged where any of them is.
+    rows = rows.groupBy("date", "title", "hh").agg(F.bool_or("flag").alias("flag"))
     per_title = rows.groupBy("date", "title").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("hh", "flag")))).alias("hours"),
         F.count_if("flag").alias("n_true"))

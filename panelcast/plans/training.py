@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import metrics as M
 from panelcast.operators import models as ML
+from panelcast.operators.importance import permutation_drops
 from panelcast.operators.intervals import hour_grid
 from panelcast.plans.features import HISTORY_FEATURES, MODEL_FEATURES, Feeds, Preparation, feature_panel, source_feeds
 from panelcast.plans.panels import INTERVAL_HISTORY_PANEL_SQL, PERIOD_END, PERIOD_START, interval_history_panel
@@ -341,48 +342,15 @@ def top_model_features(spark: SparkSession, source_dir: str, top: int = 20) -> D
     return mean.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
 
 
-PERMUTATION_BUCKET_ROWS = 100_000
-
-
-def permutation_importance(spark: SparkSession, source_dir: str, repeats: int = 5, seed: int = 7) -> DataFrame:
-    """Mean drop in test ROC AUC of the boosted model (last fold) when one
-    feature's values are permuted among the test rows, over ``repeats``
-    seeded permutations. All feature x repeat scorings run as one batch; each
-    permutation is drawn within random buckets of about 100,000 rows."""
+def permutation_importance(spark: SparkSession, source_dir: str, repeats: int = 5, seed: int = 7,
+                           rounds: int | None = None) -> DataFrame:
+    """Mean drop in ROC AUC of the boosted model on the test rows of the last
+    fold when one feature's values are shuffled, over ``repeats`` shuffles."""
     *_, (_, lo, hi, panel) = fold_panels(spark, source_dir)
     train = model_frame(panel.filter(F.col("_row") < lo)).withColumnRenamed("features", "raw_features")
-    test_rows = panel.filter((F.col("_row") >= lo) & (F.col("_row") < hi))
-    model = _estimators(len(MODEL_FEATURES), lo)["boosted"].fit(cut_lineage(train))
-    m = hi - lo
-    buckets = max(1, -(-m // PERMUTATION_BUCKET_ROWS))
-    n_feat = len(MODEL_FEATURES)
-    values = F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES])
-    base = cut_lineage(test_rows.select("_row", F.col("is_alarm_active").cast("int").alias("label"),
-                                        values.alias("vals")))
-    shuffles = base.select("_row", "label", "vals",
-                           F.explode(F.sequence(F.lit(0), F.lit(n_feat * repeats - 1))).alias("job"))
-    shuffles = shuffles.withColumn("_bucket", F.abs(F.xxhash64(F.lit(seed), "job", "_row")) % buckets)
-    part = Window.partitionBy("job", "_bucket")
-    ranked = (shuffles.withColumn("_pos", F.row_number().over(part.orderBy("_row")))
-              .withColumn("_draw", F.row_number().over(part.orderBy(F.xxhash64(F.lit(seed + 1), "job", "_row"), "_row"))))
-    feat = (F.col("job") % n_feat).cast("int")
-    donors = ranked.select("job", "_bucket", F.col("_pos").alias("_draw"),
-                           F.element_at("vals", feat + 1).alias("_donor"))
-    # Both sides hold one row per test row and job; the row count after the
-    # explode is invisible to the planner's size estimate, so never broadcast.
-    permuted = ranked.join(donors.hint("merge"), on=["job", "_bucket", "_draw"]).select(
-        "job", "label", F.transform("vals", lambda x, j: F.when(j == feat, F.col("_donor")).otherwise(x)).alias("vals"))
-    from pyspark.ml.functions import array_to_vector
-    scored_perm = ML.positive_probability(model.transform(permuted.withColumn("raw_features", array_to_vector("vals"))))
-    auc_perm = M.roc_auc(scored_perm.select("job", "score", "label"), ["job"])
-    scored_base = ML.positive_probability(model.transform(base.withColumn("raw_features", array_to_vector("vals"))))
-    auc_base = M.roc_auc(scored_base.select("score", "label").withColumn("_g", F.lit(0)), ["_g"]).select(
-        F.col("auc").alias("_base"))
-    base_auc = auc_base.first()["_base"]
-    names = spark.createDataFrame(list(enumerate(MODEL_FEATURES)), "feature_index int, feature string")
-    drops = auc_perm.select((F.col("job") % n_feat).cast("int").alias("feature_index"),
-                            (F.lit(base_auc) - F.col("auc")).alias("drop"))
-    return drops.groupBy("feature_index").agg(
-        F.avg("drop").alias("mean_auc_drop"), F.stddev_samp("drop").alias("std_auc_drop"),
-        F.count(F.lit(1)).alias("repeats")).join(names, on="feature_index").select(
-        "feature", "mean_auc_drop", "std_auc_drop", "repeats", F.lit(base_auc).alias("base_auc"))
+    model = _estimators(len(MODEL_FEATURES), lo, rounds)["boosted"].fit(cut_lineage(train))
+    test = panel.filter((F.col("_row") >= lo) & (F.col("_row") < hi)).select(
+        F.col("_row").alias("id"), F.col("is_alarm_active").cast("int").alias("label"),
+        F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES]).alias("vals"))
+    used = [j for j, weight in enumerate(_model_weights("boosted", model)) if weight > 0]
+    return permutation_drops(model, test, MODEL_FEATURES, used, repeats, seed)

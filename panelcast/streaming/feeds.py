@@ -3,14 +3,13 @@
 Each stream reads landed Parquet files with an explicit schema and applies
 every micro-batch with ``foreachBatch`` to a keyed store. Progress lives in
 the stream's checkpoint folder, so a restart resumes after the last committed
-batch; every batch write is an upsert or insert-ignore, so a batch replayed
-after a failure changes nothing. ``trigger(availableNow=True)`` processes
+batch; batches written twice after a failure change no result. ``trigger(availableNow=True)`` processes
 what has landed and stops, which suits a scheduled run; a continuous
 deployment uses a processing-time trigger with the same batch function.
 
-- alarms: the store keeps each alert's latest record (an open alert stays
-  there until its closing record arrives, however late); intervals are
-  derived from that store, so the result never depends on batch boundaries.
+- alarms: a log of changes with snapshots gives each alert's latest record (an
+  open alert stays there until its closing record arrives, however late);
+  intervals are derived from it, so the result never depends on batch boundaries.
 - weather: hours are upserted, the latest fetch winning whatever the arrival
   order; only the dates a batch touches are rewritten.
 - messages: messages are stored once per id; the daily documents of the
@@ -19,8 +18,11 @@ deployment uses a processing-time trigger with the same batch function.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from panelcast.plans.alarms import INTERVAL_COLUMNS, alert_states, classify_states, resolve_intervals
 from panelcast.plans.messages import clean_messages, daily_documents
@@ -30,7 +32,7 @@ from panelcast.sources.schemas import ALARM_RECORDS, CHANNEL_MESSAGES, WEATHER_R
 from panelcast.sources.store import insert_ignore, read_stored, replace_keys, upsert
 from panelcast.sources.tables import read_table
 
-STATE_BUCKETS = 16
+SNAPSHOT_EVERY = 100
 
 
 def _run(stream: DataFrame, process, checkpoint: str) -> None:
@@ -60,21 +62,46 @@ def _landing(source_dir: str, name: str) -> str:
 
 # --- alarms -----------------------------------------------------------------
 
-def stream_alarm_states(spark: SparkSession, landing: str, store_dir: str, max_files: int | None = None) -> None:
-    """Apply landed alarm records to the alert-state store: per alert the
-    record with the latest ``updated_at`` (identical repeats collapse)."""
-    state_dir = f"{store_dir}/alert_states"
+def _last_snapshot(spark: SparkSession, store_dir: str) -> tuple[int, str] | None:
+    """The newest complete snapshot: the last batch it holds, and its folder."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store_dir}/alert_snapshots/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [found.getPath().getParent() for found in fs.globStatus(pattern) or []]
+    return max(((int(f.getName().split("-")[0]), f.toString()) for f in folders), default=None)
+
+
+def stored_alert_states(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each alert's latest record, from the last snapshot and the changes logged after it."""
+    log = read_stored(spark, f"{store_dir}/alert_log", StructType([*ALARM_RECORDS.fields, StructField("batch", LongType())]))
+    if log is None:
+        return spark.createDataFrame([], ALARM_RECORDS)
+    snapshot = _last_snapshot(spark, store_dir)
+    if snapshot is None:
+        return alert_states(log.drop("batch"))
+    last_batch, folder = snapshot
+    changes = log.where(F.col("batch") > last_batch).drop("batch")
+    return alert_states(changes.unionByName(spark.read.schema(ALARM_RECORDS).parquet(folder)))
+
+
+def stream_alarm_states(spark: SparkSession, landing: str, store_dir: str, max_files: int | None = None,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Log landed alarm records: each batch appends its own alerts' latest
+    records and rewrites nothing. Every ``snapshot_every`` batches the latest
+    record of all alerts is stored as a snapshot, so that readers need only the
+    log after it. Older log partitions and snapshots may then be archived."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        states = alert_states(batch).withColumn("bucket", F.abs(F.col("alert_id")) % STATE_BUCKETS)
-        upsert(spark, states, state_dir, keys=["alert_id"], order=[F.col("updated_at")], partition_by=["bucket"])
+        states = alert_states(batch).withColumn("batch", F.lit(epoch_id).cast("long"))
+        states.write.mode("append").partitionBy("batch").parquet(f"{store_dir}/alert_log")
+        if (epoch_id + 1) % snapshot_every == 0:
+            folder = f"{store_dir}/alert_snapshots/{epoch_id:012d}-{uuid.uuid4().hex}"
+            stored_alert_states(spark, store_dir).write.parquet(folder)
 
     _run(_source(spark, landing, ALARM_RECORDS, max_files), process, f"{store_dir}/_checkpoint")
 
 
 def stored_intervals(spark: SparkSession, store_dir: str, aliases: DataFrame) -> DataFrame:
-    states = read_stored(spark, f"{store_dir}/alert_states").drop("bucket")
-    return resolve_intervals(classify_states(states, aliases))
+    return resolve_intervals(classify_states(stored_alert_states(spark, store_dir), aliases))
 
 
 def alarm_intervals_stream(spark: SparkSession, source_dir: str, store_dir: str | None = None,
