@@ -1,7 +1,8 @@
 """Recognises licences in documents by their sentences.
 
 Each sentence of a text is normalised and looked up among known sentences of
-licence texts and notices. The identifiers found, in text order, are matched
+licence texts and notices, and among statements that name a licence, such as
+"This project is licensed under the MIT License". The identifiers found, in text order, are matched
 against ordered rules: a licence is recognised when the sentences of one of its
 rules follow each other, with none of another licence between them.
 """
@@ -44,16 +45,58 @@ SENTENCES = {
     "bsd-endorse": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
                     " derived from this software without specific prior written permission"],
     "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v 2.0"],
+    "lgpl21-share": [f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"
+                     " as published by the free software foundation either version 2.1 of the license or at your option any later version"
+                     for work in ("library", "program")],
+    "lgpl3-share": [f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"
+                    " as published by the free software foundation either version 3 of the license or at your option any later version"
+                    for work in ("library", "program")],
+    "agpl3-share": ["this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"
+                    " as published by the free software foundation either version 3 of the license or at your option any later version"],
+    "isc-grant": [f"permission to use copy modify {also} distribute this software for any purpose with or without fee is hereby granted provided"
+                  " that the above copyright notice and this permission notice appear in all copies" for also in ("and", "and or")],
+    "unlicense-grant": ["this is free and unencumbered software released into the public domain"],
     "reserved": ["all rights reserved"],
 }
 
+#: Names that statements give licences, normalised; their SPDX identifiers are names too.
+NAMES = {
+    "MIT": ["mit license", "mit licence"],
+    "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache license v2.0", "apache 2.0 license"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license"],
+    "ISC": ["isc license"],
+    "GPL-2.0-only": ["gnu general public license version 2", "gnu general public license v2.0", "gplv2", "gpl v2", "gpl 2.0"],
+    "GPL-2.0-or-later": ["gnu general public license version 2 or later", "gplv2 or later"],
+    "GPL-3.0-only": ["gnu general public license version 3", "gnu general public license v3.0", "gplv3", "gpl v3", "gpl 3.0"],
+    "GPL-3.0-or-later": ["gnu general public license version 3 or later", "gplv3 or later"],
+    "LGPL-2.1-only": ["gnu lesser general public license version 2.1", "gnu lesser general public license v2.1", "lgplv2.1", "lgpl 2.1"],
+    "LGPL-2.1-or-later": ["gnu lesser general public license version 2.1 or later"],
+    "LGPL-3.0-only": ["gnu lesser general public license version 3", "gnu lesser general public license v3.0", "lgplv3", "lgpl 3.0"],
+    "LGPL-3.0-or-later": ["gnu lesser general public license version 3 or later"],
+    "AGPL-3.0-only": ["gnu affero general public license version 3", "gnu affero general public license v3.0", "agplv3", "agpl 3.0"],
+    "AGPL-3.0-or-later": ["gnu affero general public license version 3 or later"],
+    "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0", "mozilla public license v2.0"],
+    "EPL-2.0": ["eclipse public license version 2.0", "eclipse public license 2.0", "eclipse public license v2.0", "eclipse public license v 2.0"],
+    "CC0-1.0": ["cc0", "cc0 1.0 universal"],
+    "Unlicense": ["the unlicense"],
+    "CC-BY-3.0": [], "CC-BY-4.0": [], "CC-BY-SA-3.0": [], "CC-BY-SA-4.0": [], "CC-BY-NC-4.0": [],
+}
+#: What comes before the name in a statement, and words that may go on after it.
+SUBJECT = "(?:(?:this|the|all) (?:[a-z]+ ){1,5}(?:is|are) |it is |(?:source )?code (?:is )?)?"
+VERB = "(?:dual )?(?:licensed|released|distributed|published|available|made available|provided)"
+STATED = f"(?:{SUBJECT}{VERB} under|(?:docs|documentation) (?:(?:is|are) )?(?:{VERB} )?under) (?:the )?(?:terms of )?(?:the )?|spdx license identifier "
+FOLLOWING = "see|https?|docs|documentation|refer|read|check|for details|which|copyright|c|by"
+
 #: Ordered sentence identifiers of each licence. Where several rules fit at one place, the first listed counts.
 RULES = [
     ("Apache-2.0", ["apache-notice", "apache-use"]), ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-title"]),
     ("MIT", ["mit-grant", "mit-keep"]), ("MIT", ["mit-notice"]), ("GPL-3.0-or-later", ["gpl-share"]), ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-2.0-or-later", ["gpl2-share"]), ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]), ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]), ("MPL-2.0", ["mpl-notice"]), ("all-rights-reserved", ["reserved"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]), ("MPL-2.0", ["mpl-notice"]), ("LGPL-2.1-or-later", ["lgpl21-share"]),
+    ("LGPL-3.0-or-later", ["lgpl3-share"]), ("AGPL-3.0-or-later", ["agpl3-share"]), ("ISC", ["isc-grant"]), ("Unlicense", ["unlicense-grant"]),
+    ("all-rights-reserved", ["reserved"]), *[(name, [f"states-{name}"]) for name in NAMES],
 ]
 
 #: A sentence can end at . ! ? ; or : before white space, at an empty line, and at a line break before a capital, an address or a list sign.
@@ -78,15 +121,27 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     none. The work is a projection: rows neither move nor multiply, so
     repeated rows and large sources cost what any others do.
     """
-    known = F.create_map(*[F.lit(x) for name, texts in SENTENCES.items() for text in texts for x in (text, name)])
+    named = {text: f"states-{name}" for name, texts in NAMES.items() for text in [name.lower().replace("-", " "), *texts]}
+    known = {text: name for name, texts in SENTENCES.items() for text in texts}
+    identifiers = F.create_map(*[F.lit(x) for pair in {**named, **known}.items() for x in pair])
     # Only texts that can have a known sentence are normalised: each has one of these words.
-    marks = r"(?i)licen[sc]e|permi[st]|copyright|redistribut|free\s+software|endorse|rights"
-    cut = F.concat(F.lit(CUT), normalized_sentence(F.regexp_replace("text", SENTENCE_END, CUT)), F.lit(CUT))
-    texts = sorted((text for texts in SENTENCES.values() for text in texts), key=len, reverse=True)
-    any_known = "|".join(text.replace(".", r"\.").replace(" ", f"[ {CUT}]+") for text in texts)
-    matches = F.regexp_extract_all(cut, F.lit(f"{CUT} ?({any_known})(?= ?{CUT})"), F.lit(1))
-    found = F.when(F.col("text").rlike(marks), F.transform(
-        matches, lambda m: F.element_at(known, F.regexp_replace(m, f"[ {CUT}]+", " ")))).otherwise(F.array().cast("array<string>"))
+    marks = r"(?i)licen[sc]e|permi[st]|copyright|redistribut|free\s+software|endorse|rights|unencumbered|under\s+(?:the\s+)?(?:cc|a?l?gpl|apache|mit|isc)"
+    lines = F.regexp_replace("text", r"SPDX-License-Identifier:[^\r\n]*", f"$0{CUT}")  # such a tag ends with its line
+    cut = F.concat(F.lit(CUT), normalized_sentence(F.regexp_replace(lines, SENTENCE_END, CUT)), F.lit(CUT))
+
+    def any_of(texts: dict[str, str]) -> str:
+        return "|".join(text.replace(".", r"\.") for text in sorted(texts, key=len, reverse=True))
+    stated = f"(?:{STATED})(?:{any_of(named)})(?: (?:or|and) (?:the )?(?:{any_of(named)}))*(?= ?{CUT}| (?:{FOLLOWING})[ {CUT}])"
+    sentence = f"(?:{any_of(known)})(?= ?{CUT})|{stated}".replace(f" ?{CUT}", "<end>").replace(f"[ {CUT}]", "<gap>")
+    sentence = sentence.replace(" ", f"[ {CUT}]+").replace("<end>", f" ?{CUT}").replace("<gap>", f"[ {CUT}]")
+    matches = F.regexp_extract_all(cut, F.lit(f"(?:{CUT} ?| (?=doc))({sentence})"), F.lit(1))
+
+    def identifiers_of(match: Column) -> Column:
+        text = F.regexp_replace(match, f"[ {CUT}]+", " ")
+        names = F.regexp_extract_all(F.regexp_replace(text, f"^(?:{STATED})", ""), F.lit(rf"\b({any_of(named)})(?= |$)"), F.lit(1))
+        return F.when(F.try_element_at(identifiers, text).isNotNull(), F.array(F.try_element_at(identifiers, text))).otherwise(
+            F.transform(names, lambda name: F.try_element_at(identifiers, name)))
+    found = F.when(F.col("text").rlike(marks), F.flatten(F.transform(matches, identifiers_of))).otherwise(F.array().cast("array<string>"))
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     rules = "|".join("(" + "  ".join(ids) + ")" for _, ids in RULES)
     names = F.create_map(*[F.lit(x) for name, ids in RULES for x in ("  ".join(ids), name)])

@@ -89,6 +89,41 @@ def test_original_notices_also_in_comments_and_wrapped_anew(spark):
     assert [(r.name, r.text) for r in got if r.licenses != [r.name]] == []
 
 
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+STATEMENTS = [
+    ("// SPDX-License-Identifier: MIT\nint main() {", ["MIT"]), ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+    ("/* SPDX-License-Identifier: Apache-2.0 OR MIT */\nx", ["Apache-2.0", "MIT"]),
+    ("Licensed under the MIT License and the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]), ("# SPDX-License-Identifier: MIT-0", []),
+    ("## License\n\nThis project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("Licensed under the MIT license (http://opensource.org/licenses/MIT)", ["MIT"]),
+    ("This file is licensed under the Apache License, Version 2.0.", ["Apache-2.0"]), (LGPL, ["LGPL-2.1-or-later"]), (ISC, ["ISC"]),
+    ("Code released under the MIT License, docs under CC BY 3.0.", ["MIT", "CC-BY-3.0"]),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0", ["EPL-2.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("This project is not licensed under the MIT License.", []), ("This file is licensed under the MIT License of no one.", []),
+    ("We read about SPDX-License-Identifier: it names licences.", []),
+]
+
+
+def test_statements_that_name_a_licence(spark):
+    made = [(f"Intro. {subject}{verb} under the {name.title()}{tail}", [licence]) for licence, names in l.NAMES.items() for name in names
+            if not name.startswith("the ")
+            for subject, verb, tail in (("This project is ", "licensed", "."), ("", "Released", " (see LICENSE).\nMore"), ("The source code is ", "available", "\n\nNext"))]
+    cases = STATEMENTS + made
+    got = l.find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")).collect()
+    assert [(cases[r.i], r.licenses) for r in got if r.licenses != cases[r.i][1]] == []
+
+
+def test_an_empty_table_has_no_licences(spark):
+    assert l.find_licenses(spark.createDataFrame([], "text string")).collect() == []
+
+
 @pytest.mark.parametrize("name", list(l.SENTENCES))
 def test_sentences_are_stored_normalised_and_looked_up(spark, name):
     df = spark.createDataFrame([(t,) for t in l.SENTENCES[name]], "text string")
