@@ -5,8 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import functions as F
 
@@ -66,9 +65,11 @@ def test_boosted_trees_are_cut_back_to_their_best_round(spark, fitted):
     assert model.getNumTrees == models.best_round(losses, 3) < whole.getNumTrees == 12
     assert model.evaluateEachIteration(scaled.where("held")) == pytest.approx(losses[:model.getNumTrees])
     path = run_folder(spark, "cut-model")
-    model.save(path)
-    again = GBTClassificationModel.load(path)
-    assert again.getNumTrees == model.getNumTrees and again.featureImportances == model.featureImportances
+    pipeline.save(path)
+    again = PipelineModel.load(path)
+    assert again.stages[1].getNumTrees == model.getNumTrees and again.stages[1].featureImportances == model.featureImportances
+    scores = [[r.probability for r in m.transform(df).orderBy("id").select("probability").collect()] for m in (pipeline, again)]
+    assert scores[0] == scores[1]
 
 
 def test_shuffled_features_match_a_direct_computation(spark, fitted):
