@@ -1,6 +1,7 @@
 """Long intervals, noisy losses, shuffled features, alerts closed late and alert logs with snapshots."""
 
 import datetime as dt
+import json
 import random
 
 import numpy as np
@@ -10,9 +11,9 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import functions as F
 
 from panelcast.operators import importance, intervals, models
-from panelcast.plans import alarms
+from panelcast.plans import alarms, forecasts
 from panelcast.session import run_folder
-from panelcast.sources.schemas import ALARM_RECORDS
+from panelcast.sources.schemas import ALARM_RECORDS, SCHEMAS
 from panelcast.streaming import feeds
 
 
@@ -131,3 +132,16 @@ def test_alert_log_with_snapshots_equals_all_records(spark, tmp_path):
     assert log.select("batch").distinct().count() == 5 and log.count() <= 60
     expected = alarms.alert_states(spark.createDataFrame(records, ALARM_RECORDS))
     assert sorted(map(str, feeds.stored_alert_states(spark, store).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_locations_that_share_a_title_are_one_entry_of_the_document(spark, tmp_path):
+    def table(name, rows):
+        """Made-up rows; columns not named in them are null."""
+        schema = SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    hours = [dt.datetime(2024, 5, 1, h) for h in (0, 1)]
+    table("locations", [{"location_uid": i, "title": t} for i, t in ((1, "Twin"), (2, "Twin"), (3, "Other"))])
+    table("forecasts", [{"forecast_id": 10 * i + h, "location_uid": i, "target_hour": hours[h], "model_version": "v", "score": score, "made_at": hours[0]}
+                        for i, h, score in ((1, 0, 0.9), (2, 0, 0.1), (1, 1, 0.2), (2, 1, 0.3), (3, 0, 0.8))])
+    row = forecasts.forecast_documents(spark, str(tmp_path)).first()
+    assert json.loads(row.document) == {"regions_forecast": {"Other": {"00:00": True}, "Twin": {"00:00": True, "01:00": False}}}
