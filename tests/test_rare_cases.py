@@ -145,3 +145,22 @@ def test_locations_that_share_a_title_are_one_entry_of_the_document(spark, tmp_p
                         for i, h, score in ((1, 0, 0.9), (2, 0, 0.1), (1, 1, 0.2), (2, 1, 0.3), (3, 0, 0.8))])
     row = forecasts.forecast_documents(spark, str(tmp_path)).first()
     assert json.loads(row.document) == {"regions_forecast": {"Other": {"00:00": True}, "Twin": {"00:00": True, "01:00": False}}}
+
+
+def test_forecast_lookup_matches_a_plain_reading_of_the_tables(spark, sf_dir):
+    fc, places, registry = (spark.read.parquet(f"{sf_dir}/{t}.parquet").collect() for t in ("forecasts", "locations", "model_registry"))
+    last = max(r.target_hour for r in fc)
+    first = {}
+    for r in sorted(fc, key=lambda r: (r.made_at, r.forecast_id)):
+        first.setdefault((r.location_uid, r.target_hour, r.model_version), r.score)
+    flags = {}
+    for (uid, hour, _), score in sorted(first.items(), key=lambda item: item[0][2]):
+        if hour.date() == last.date():
+            flags.setdefault(uid, {})[hour.strftime("%H:%M")] = score is not None and score > 0.45
+    trained = str(max(r.trained_at for r in registry if r.model_name == "hgb").replace(microsecond=0))
+    expected = {r.location_uid: (r.title, flags[r.location_uid], trained, str(last)) for r in places if r.location_uid in flags}
+    got = {r.location_uid: tuple(r)[1:] for r in forecasts.forecast_lookup(spark, sf_dir).collect()}
+    assert got == expected and len(got) > 1
+    uid, title = next((uid, e[0]) for uid, e in expected.items())
+    chosen = forecasts.forecast_lookup(spark, sf_dir, f" {title.upper()} ,nowhere").collect()
+    assert {r.location_uid for r in chosen} == {u for u, e in expected.items() if e[0].lower() == title.lower()}
