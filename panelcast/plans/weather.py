@@ -21,7 +21,7 @@ from panelcast.plans.panels import (
 )
 from panelcast.session import cut_lineage, run_folder
 from panelcast.sources.store import read_stored, upsert
-from panelcast.sources.tables import read_table, small_side
+from panelcast.sources.tables import read_table, small_side, unfolded_side
 
 HOUR_FIELDS = ["temp", "feelslike", "dew", "humidity", "precip", "precipprob", "preciptype", "snow",
                "snowdepth", "windgust", "windspeed", "winddir", "pressure", "visibility", "cloudcover",
@@ -358,7 +358,7 @@ def forward_fill_weather(spark: SparkSession, source_dir: str, start: str = PERI
     values carried forward into gaps; leading gaps stay null."""
     grid = hour_grid(location_entities(spark, source_dir), "location_uid", start, end)
     hours = weather_hours(spark, source_dir).select("location_uid", F.col("ts").alias("hour_start"), *columns)
-    joined = grid.join(hours, on=["location_uid", "hour_start"], how="left")
+    joined = grid.join(unfolded_side(hours), on=["location_uid", "hour_start"], how="left")
     return forward_fill(joined, list(columns), ["location_uid"], "hour_start").select(
         "location_uid", "hour_start", *columns)
 
@@ -368,7 +368,7 @@ def panel_weather_missing_keys(spark: SparkSession, source_dir: str, start: str
     """Grid keys (location x local hour) without a weather hour."""
     grid = hour_grid(location_entities(spark, source_dir), "location_uid", start, end)
     hours = weather_hours(spark, source_dir).select("location_uid", F.col("ts").alias("hour_start"))
-    return grid.join(hours, on=["location_uid", "hour_start"], how="left_anti").distinct()
+    return grid.join(unfolded_side(hours), on=["location_uid", "hour_start"], how="left_anti").distinct()
 
 
 CORRELATED = ["temp", "dew", "humidity", "precip", "windspeed", "pressure", "visibility", "cloudcover",
@@ -380,7 +380,7 @@ def weather_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFram
     pairwise-complete rows of the weather hours joined to the panel."""
     panel = interval_history_panel(spark, source_dir).select(
         "location_uid", F.col("hour_start").alias("ts"), "is_alarm_active")
-    joined = weather_hours(spark, source_dir).join(panel, on=["location_uid", "ts"])
+    joined = unfolded_side(weather_hours(spark, source_dir)).join(panel, on=["location_uid", "ts"])
     return pearson_pairs(joined, CORRELATED)
 
 
