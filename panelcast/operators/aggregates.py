@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.relational import join_keys
+from panelcast.session import cut_lineage
 from panelcast.sources.tables import small_side
 
 APPROX_ACCURACY = 10_000
@@ -62,7 +63,9 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], probs: list[floa
         lo_items.append(lo_case.otherwise(F.lit(-inf)))
         hi_items.append(hi_case.otherwise(F.lit(inf)))
     lo, hi = F.array(*lo_items), F.array(*hi_items)
-    bounds = approx.select(*keys, "_n", lo.alias("_lo"), hi.alias("_hi"))
+    # Stored, the few bounds are sized by their own file. As an aggregate they are sized by the
+    # rows they come from, and the planner may broadcast those rows to join them.
+    bounds = cut_lineage(approx.select(*keys, "_n", lo.alias("_lo"), hi.alias("_hi")))
     joined = join_keys(base, small_side(bounds), keys)
     below = joined.groupBy(*keys).agg(
         *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_below{i}") for i in range(len(probs))])

@@ -1,5 +1,8 @@
 """Sides of joins with many rows stay with the executors, however small the files they come from."""
 
+from pyspark.sql import functions as F
+
+from panelcast.operators.aggregates import exact_percentiles
 from panelcast.plans import weather
 from panelcast.sources.schemas import SCHEMAS
 
@@ -16,6 +19,14 @@ def broadcast_sides(df) -> list[str]:
     return sides
 
 
+def test_percentiles_broadcast_bounds_and_not_values(spark, tmp_path):
+    path = str(tmp_path / "values")
+    spark.range(50_000).select((F.col("id") % 3).cast("string").alias("g"), (F.col("id") % 7).cast("double").alias("v")).write.parquet(path)
+    result = exact_percentiles(spark.read.parquet(path), "v", ["g"], [0.5])
+    assert not [side for side in broadcast_sides(result) if path in side and "Aggregate" not in side]
+    assert {r.g: r.p50 for r in result.collect()} == {"0": 3.0, "1": 3.0, "2": 3.0}
+
+
 def test_weather_hours_are_not_broadcast(spark, tmp_path):
     hours = [{"datetime": f"{h:02}:00:00", "temp": 1.0} for h in range(23)]
     response = {"response_id": 1, "location_uid": 5, "address": "a", "days": [{"datetime": "2024-02-01", "hours": hours}]}
