@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from panelcast.operators.aggregates import exact_percentiles
+from panelcast.operators.intervals import hourly_activity, interval_history
 from panelcast.plans import weather
 from panelcast.sources.schemas import SCHEMAS
 
@@ -39,3 +40,13 @@ def test_weather_hours_are_not_broadcast(spark, tmp_path):
         assert not [side for side in broadcast_sides(df) if "fetched_at" in side]
     assert {(r.location_uid, r.hour_start.hour) for r in missing.collect()} == {(5, 23), *((6, h) for h in range(24))}
     assert filled.where("temp = 1").count() == 24
+
+
+def test_active_hours_are_not_broadcast(spark):
+    intervals = spark.sql("""SELECT * FROM VALUES (5L, timestamp_ntz'2024-02-01 01:30:00', timestamp_ntz'2024-02-01 03:30:00')
+        AS t(location_uid, start_ts, end_ts)""")
+    locations = spark.sql("SELECT * FROM VALUES (5L), (6L) AS t(location_uid)")
+    for build in (interval_history, hourly_activity):
+        panel = build(intervals, locations, "location_uid", "2024-02-01", "2024-02-02")
+        assert not [side for side in broadcast_sides(panel) if "Generate explode" in side]
+        assert sorted((r.location_uid, r.hour_start.hour) for r in panel.where("is_alarm_active = 1").collect()) == [(5, 1), (5, 2), (5, 3)]
