@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from panelcast.operators.aggregates import exact_percentiles
 from panelcast.operators.intervals import hourly_activity, interval_history
 from panelcast.plans import weather
+from panelcast.plans.features import MODEL_FEATURES
+from panelcast.plans.training import model_frame
 from panelcast.sources.schemas import SCHEMAS
 
 
@@ -50,3 +52,15 @@ def test_active_hours_are_not_broadcast(spark):
         panel = build(intervals, locations, "location_uid", "2024-02-01", "2024-02-02")
         assert not [side for side in broadcast_sides(panel) if "Generate explode" in side]
         assert sorted((r.location_uid, r.hour_start.hour) for r in panel.where("is_alarm_active = 1").collect()) == [(5, 1), (5, 2), (5, 3)]
+
+
+def test_class_weights_are_joined_where_the_rows_are(spark):
+    rows = spark.range(40).select(F.col("id").alias("location_uid"), F.lit("2024-02-01").cast("timestamp_ntz").alias("hour_start"),
+                                  (F.col("id") % 4 == 0).cast("int").alias("is_alarm_active"), *[F.lit(1.0).alias(c) for c in MODEL_FEATURES])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the panel were large
+    try:
+        frame = model_frame(rows)
+        assert "SortMergeJoin" not in frame._jdf.queryExecution().executedPlan().toString()
+        assert {(r.label, r.w) for r in frame.collect()} == {(1.0, 2.0), (0.0, 40 / 60)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
