@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.graphs import connected_components
 from panelcast.session import cut_lineage
+from panelcast.sources.tables import unfolded_side
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -88,7 +89,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
     shared = (keys.groupBy("mask", "bucket").agg(F.min(turned).alias("low"), F.max(turned).alias("high"))
               .where("low < high")
               .select("mask", "bucket", F.expr(back.format("low")).alias("low"), F.expr(back.format("high")).alias("high")))
-    members = cut_lineage(keys.join(shared, ["mask", "bucket"]))
+    members = cut_lineage(unfolded_side(keys).join(shared, ["mask", "bucket"]))
 
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius
     pivots = members.select(F.col("fingerprint").alias("a"), F.explode(F.array("low", "high")).alias("b"))

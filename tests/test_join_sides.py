@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from panelcast.llm import simhash
 from panelcast.operators.aggregates import exact_percentiles
 from panelcast.operators.intervals import hourly_activity, interval_history
 from panelcast.plans import weather
@@ -64,3 +65,12 @@ def test_class_weights_are_joined_where_the_rows_are(spark):
         assert {(r.label, r.w) for r in frame.collect()} == {(1.0, 2.0), (0.0, 40 / 60)}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_masked_fingerprints_are_not_broadcast(spark, tmp_path, monkeypatch):
+    spark.sql("SELECT * FROM VALUES (0L), (7L), (-1L) AS t(fingerprint)").write.parquet(f"{tmp_path}/prints")
+    stored, store = [], simhash.cut_lineage
+    monkeypatch.setattr(simhash, "cut_lineage", lambda df: stored.append(df) or store(df))
+    links = simhash.link_fingerprints(spark.read.parquet(f"{tmp_path}/prints"))
+    assert {(r.node, r.root) for r in links.collect()} == {(0, 0), (7, 0)}
+    assert not [side for side in broadcast_sides(stored[0]) if "Generate explode" in side and "Aggregate" not in side]
