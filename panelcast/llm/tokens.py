@@ -34,6 +34,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ROLLING, CUT_EVERY, CONTEXT = 48, 256, 32
 #: Chunks whose ids a task keeps; the one used longest ago makes room and is encoded again if it returns.
 KEPT_CHUNKS = 20_000
+#: Texts whose ids a task holds before it hands them on.
+TEXTS_AT_ONCE = 256
 #: Runs of white space beyond this many characters overflow tiktoken's splitter; the tokenizers library takes them.
 LONG_SPACE = 100_000
 
@@ -142,7 +144,8 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = ChunkEncoder(vocabulary)
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series([encoder.encode(t) for t in texts[i:i + TEXTS_AT_ONCE]], dtype=object)
 
     near = documents.drop("ids").withColumn("_near", _lowest_chunk("text")).hint("rebalance", "_near")
     return near.drop("_near").withColumn("ids", encode("text"))
