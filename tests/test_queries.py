@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from helpers import _norm, duck_rows, spark_rows
 from panelcast.operators import corpus
 from panelcast.plans import alarms, forecasts, messages, panels, profiles, reports, training, weather
+from panelcast.sources.tables import read_table
 from panelcast.streaming import feeds
 
 
@@ -43,7 +44,7 @@ def test_forecast_documents_round_trip(spark, sf_dir, tmp_path):
     by_date = {str(r["date"]): r["document"] for r in docs}
     assert sorted(r["value"] for r in written) == sorted(by_date.values())
     flags = {(r["location_uid"], r["target_hour"]): r["flag"]
-             for r in forecasts._hour_flags(spark, sf_dir).collect()}
+             for r in forecasts._hour_flags(read_table(spark, sf_dir, "forecasts")).collect()}
     titles = {r["location_uid"]: r["title"] for r in spark.read.parquet(f"{sf_dir}/locations.parquet").collect()}
     expected = {}
     for (uid, hour), flag in flags.items():
