@@ -47,7 +47,8 @@ def filter_tokens(docs: DataFrame, keys: list[str], text: str, stops: DataFrame,
     tok = tok.join(small_side(stops), on="token", how="left_anti")
     tok = tok.join(small_side(lexicon), on="token", how="left").select(
         *keys, "pos", F.coalesce("lemma", "token").alias("token"))
-    joined = tok.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t"))
+    # sort_array compares by the elements' own order; array_sort would call a comparison function for each pair.
+    joined = tok.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("_t"))
     out = docs.select(*keys).join(joined, on=keys, how="left")
     words = F.coalesce(F.transform("_t", lambda x: x["token"]), F.array().cast("array<string>"))
     return out.select(*keys, F.array_join(words, " ").alias("tokens"), F.size(words).cast("long").alias("n_tokens"))
@@ -106,7 +107,7 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, keys: list[str], k: int =
     index = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, idx int")
     n_terms = len(terms)
     entries = weights.filter(F.col("term").isNotNull()).join(small_side(index), on="term")
-    rows = entries.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("e"))
+    rows = entries.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).alias("e"))
     # Each document's row is stored in LibSVM form (Spark's sparse-vector text
     # format, 1-based indices, doubles written exactly) and read back as
     # sparse vectors, so the vectors are built in the JVM, not row by row in

@@ -95,7 +95,8 @@ class TextModel:
 
 
 def _counts_and_vocab(tokens: DataFrame, keys: list[str]):
-    counts = corpus.term_counts(tokens, keys, "tokens")
+    """Term counts, stored since the vocabulary and the weights read them several times, and the vocabulary."""
+    counts = cut_lineage(corpus.term_counts(tokens, keys, "tokens"))
     n_docs = tokens.select(F.count(F.lit(1))).scalar()
     return counts, corpus.fit_vocabulary(counts, n_docs)
 
@@ -103,18 +104,18 @@ def _counts_and_vocab(tokens: DataFrame, keys: list[str]):
 def fit_report_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unigram and bigram vocabulary of the reports (df between 5 and 80% of
     documents, top 3,000 by total count) with rank and idf."""
-    return _counts_and_vocab(report_tokens(spark, source_dir), KEYS)[1]
+    return _counts_and_vocab(cut_lineage(report_tokens(spark, source_dir)), KEYS)[1]
 
 
 def report_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sublinear, L2-normalised TF-IDF weights of each report."""
-    tokens = report_tokens(spark, source_dir)
+    tokens = cut_lineage(report_tokens(spark, source_dir))
     counts, vocab = _counts_and_vocab(tokens, KEYS)
-    return corpus.tfidf(counts, tokens, KEYS, vocab)
+    return corpus.tfidf(counts, tokens, KEYS, cut_lineage(vocab))
 
 
 def fit_text_model(tokens: DataFrame, keys: list[str], k: int = N_COMPONENTS) -> tuple[TextModel, DataFrame]:
-    """Fit vocabulary and SVD on tokenised documents; also return the weights."""
+    """Fit vocabulary and SVD on tokenised documents; also return the weights, which hold every document."""
     tokens = cut_lineage(tokens)
     counts, vocab = _counts_and_vocab(tokens, keys)
     vocab = cut_lineage(vocab)
@@ -128,7 +129,8 @@ def serve_topics(tokens: DataFrame, keys: list[str], model: TextModel) -> DataFr
     of its terms each holds. Nothing is fitted: a document's vector depends on its
     own words alone. Unknown terms are ignored; without known ones the vector is zero."""
     tokens = cut_lineage(tokens)
-    weights = cut_lineage(corpus.tfidf(corpus.term_counts(tokens, keys, "tokens"), tokens, keys, model.vocabulary))
+    counts = cut_lineage(corpus.term_counts(tokens, keys, "tokens"))
+    weights = cut_lineage(corpus.tfidf(counts, tokens, keys, model.vocabulary))
     known = weights.groupBy(*keys).agg(F.count("term").alias("known_terms"))
     return corpus.project(weights, tokens, keys, model.loadings).join(known, keys)
 
@@ -142,9 +144,8 @@ def fit_report_svd(spark: SparkSession, source_dir: str, k: int = N_COMPONENTS)
 
 def project_report_topics(spark: SparkSession, source_dir: str, k: int = N_COMPONENTS) -> DataFrame:
     """Each report's topic vector (X x V) from the fitted report model."""
-    tokens = report_tokens(spark, source_dir)
-    model, weights = fit_text_model(tokens, KEYS, k)
-    return corpus.project(weights, tokens.select(*KEYS), KEYS, model.loadings)
+    model, weights = fit_text_model(report_tokens(spark, source_dir), KEYS, k)
+    return corpus.project(weights, weights.select(*KEYS).distinct(), KEYS, model.loadings)
 
 
 def topic_columns(vectors: DataFrame, date_col: str, prefix: str, k: int = N_COMPONENTS) -> DataFrame:
@@ -176,9 +177,8 @@ def message_topic_features(spark: SparkSession, source_dir: str, k: int = N_COMP
                            lag_days: int = 1) -> DataFrame:
     """Daily message topics from the message text model, dated ``lag_days``
     later so each row feeds the next day's panel: ``svd2_comp_1..k``."""
-    tokens = message_tokens(spark, source_dir)
-    model, weights = fit_text_model(tokens, ["date"], k)
-    vectors = corpus.project(weights, tokens, ["date"], model.loadings)
+    model, weights = fit_text_model(message_tokens(spark, source_dir), ["date"], k)
+    vectors = corpus.project(weights, weights.select("date").distinct(), ["date"], model.loadings)
     shifted = vectors.select(F.date_add("date", lag_days).alias("date"), "svd")
     return topic_columns(shifted, "date", "svd2_comp_", k)
 
