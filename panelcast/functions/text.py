@@ -20,22 +20,26 @@ BODY_PATTERN = (
     r"|'(?:[^']*" + WS + r")?field-name-body(?:" + WS + r"[^']*)?')[^>]*>(.*?\[1\].*?\[1\])"
 )
 
+# The patterns below begin with the character that a match begins with, so that
+# other characters of a long text are passed over at once.
+
 # Text repairs: HTML entities, mis-decoded and curly quotes (pattern, replacement).
 REPAIRS = [
-    (r"(?iu)&amp;", "&"),
-    (r"(?iu)&#8217;", "'"),
-    (r"(?iu)â€™", "'"),
+    (r"&(?iu:amp;)", "&"),
+    (r"&#8217;", "'"),
+    (r"[âÂ]€™", "'"),
     (r"[’‘]", "'"),
     (r"[“”]", '"'),
-    (r"(?iu)&nbsp;", " "),
+    (r"&(?iu:nbsp;)", " "),
 ]
 
-# Boilerplate removed before normalising, in this order.
+# Boilerplate removed before normalising, in this order. A word with an @ inside
+# goes as a whole, so it is looked for at the start of words alone.
 BOILERPLATE = [
-    r"(?iu)click here[^.]*\.",
+    r"[cC](?iu:lick here)[^.]*\.",
     r"\[[0-9]+\]",
-    r"(?iu)https?://[^\s\x0B\x{85}\p{Z}]*",
-    r"[^\s\x0B\x{85}\p{Z}]+@[^\s\x0B\x{85}\p{Z}]+",
+    r"[hH](?iu:ttps?://)[^\s\x0B\x{85}\p{Z}]*",
+    r"(?<![^\s\x0B\x{85}\p{Z}])[^\s\x0B\x{85}\p{Z}][^@\s\x0B\x{85}\p{Z}]*+@[^\s\x0B\x{85}\p{Z}]+",
 ]
 
 
@@ -71,9 +75,8 @@ def normalize_words(text: Column) -> Column:
     white space, at the end after white space, or at the very start into a
     space; collapse white space."""
     t = F.lower(text)
-    t = F.regexp_replace(t, r"\p{Nd}", "")
-    t = F.regexp_replace(t, r"[^\p{L}\p{Nd}_\s\x0B\x{85}\p{Z}-]", "")
-    t = F.regexp_replace(t, r"(?<=" + WS + r")-(?=" + WS + r")|(?<=" + WS + r")-$|^-", " ")
+    t = F.regexp_replace(t, r"[^\p{L}_\s\x0B\x{85}\p{Z}-]+", "")
+    t = F.regexp_replace(t, r"-(?:(?<=" + WS + r"-)(?=" + WS + r"|$)|(?<=^-))", " ")
     return collapse_ws(t)
 
 

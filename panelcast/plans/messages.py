@@ -75,7 +75,7 @@ def ingest_message_exports(spark: SparkSession, exports: dict[str, str], store_d
 def daily_documents(msgs: DataFrame) -> DataFrame:
     """One document per local date: the day's messages of all channels joined
     by newlines in (ts, message_id) order, the last ts and the count."""
-    items = F.array_sort(F.collect_list(F.struct("ts", "message_id", "message")))
+    items = F.sort_array(F.collect_list(F.struct("ts", "message_id", "message")))
     return msgs.groupBy(F.to_date("ts").alias("date")).agg(
         F.array_join(F.transform(items, lambda m: m["message"]), "\n").alias("content"),
         F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_messages"))

@@ -1,7 +1,10 @@
-"""Text models: texts are cut into terms once."""
+"""Text models: texts are cut into terms once, and long documents are cleaned by the same rules as short ones."""
+
+import random
 
 from pyspark.sql import functions as F
 
+from panelcast.functions.text import WS, clean_text, collapse_ws
 from panelcast.plans import reports
 from panelcast.sources.schemas import SCHEMAS
 
@@ -25,3 +28,30 @@ def test_weights_read_stored_term_counts(spark, tmp_path):
     assert {d: tf for (d, term), tf in got.items() if term == "calm"} == {d: 1 for d in range(1, 7)}
     # The other terms are in too many or too few reports; a report without any has one row.
     assert {term for _, term in got} == {"calm", "wind calm", None}
+
+
+def test_every_document_has_topics(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "storm wind" if i < 5 else "calm") for i in range(9)], "date int, tokens string")
+    monkeypatch.setattr(reports, "message_tokens", lambda *_: docs.withColumn("date", F.date_add(F.lit("2024-02-01").cast("date"), "date")))
+    topics = {r.date.day: r.svd2_comp_1 for r in reports.message_topic_features(spark, "").collect()}
+    assert sorted(topics) == list(range(2, 11))
+    assert all((topics[d] > 0) == (d < 7) for d in topics)
+
+
+def test_cleaning_follows_the_plain_rules(spark):
+    rules = [("(?iu)&amp;", "&"), ("(?iu)&#8217;", "'"), ("(?iu)â€™", "'"), ("[’‘]", "'"), ("[“”]", '"'), ("(?iu)&nbsp;", " "),
+             (r"(?iu)click here[^.]*\.", ""), (r"\[[0-9]+\]", ""), (r"(?iu)https?://[^\s\x0B\x{85}\p{Z}]*", ""),
+             (r"[^\s\x0B\x{85}\p{Z}]+@[^\s\x0B\x{85}\p{Z}]+", "")]
+    words = [(r"\p{Nd}", ""), (r"[^\p{L}\p{Nd}_\s\x0B\x{85}\p{Z}-]", ""), (f"(?<={WS})-(?={WS})|(?<={WS})-$|^-", " ")]
+    # Corrupted text made up for this test: pieces that the rules look for, in random order.
+    pieces = ["-", "--", " ", "\n", "\u00a0", "\u0085", "@", "a", "b@c", "@x@y", "@@", "&amp;", "&AmP;", "&#8217;", "&NBSP;", "â€™", "Â€™", "’", "“",
+              "Click here", "clic\u212a here", ".", "[12]", "http://x.y/z", "HTTP\u017f://k", "7", "٣", "Ї", "e\u0301", "_", "слово", "-word", "word-"]
+    rng = random.Random(5)
+    texts = spark.createDataFrame([("".join(rng.choices(pieces, k=rng.randint(0, 14))),) for _ in range(5000)], "text string")
+    plain = F.col("text")
+    for pattern, replacement in rules:
+        plain = F.regexp_replace(plain, pattern, replacement)
+    plain = F.lower(plain)
+    for pattern, replacement in words:
+        plain = F.regexp_replace(plain, pattern, replacement)
+    assert texts.where(clean_text(F.col("text")) != collapse_ws(plain)).collect() == []
