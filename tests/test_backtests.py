@@ -1,4 +1,6 @@
-"""Backtests prepare only the folds that they use."""
+"""Backtests fit their classifiers side by side, and prepare only the folds that they use."""
+
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,24 @@ def prepared(spark, monkeypatch):
     return hours
 
 
+def test_classifiers_are_fitted_side_by_side(spark, prepared, monkeypatch):
+    all_folds, estimators = Barrier(3, timeout=60), training._estimators
+
+    class Waiting:
+        def __init__(self, estimator):
+            self.estimator = estimator
+
+        def fit(self, rows):
+            all_folds.wait()  # until all three folds have come this far
+            return self.estimator.fit(rows)
+
+    monkeypatch.setattr(training, "_estimators", lambda *args: {name: Waiting(e) for name, e in estimators(*args).items()})
+    got = training.fold_scores(spark, "", ("linear",))
+    assert [(name, fold, lo, hi, scored.count()) for name, fold, lo, hi, _, scored in got] == [
+        ("linear", 0, 10, 20, 10), ("linear", 1, 20, 30, 10), ("linear", 2, 30, 40, 10)]
+    assert sorted(prepared) == ["1970-01-01 10:00:00", "1970-01-01 20:00:00", "1970-01-02 06:00:00"]
+
+
 def test_importance_prepares_the_last_fold_alone(spark, prepared):
     drops = training.permutation_importance(spark, "", repeats=1, rounds=1).collect()
     assert len(drops) == len(MODEL_FEATURES) and prepared == ["1970-01-02 06:00:00"]
