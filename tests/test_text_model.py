@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import WS, clean_text, collapse_ws
+from panelcast.operators import corpus
 from panelcast.plans import reports
 from panelcast.sources.schemas import SCHEMAS
 
@@ -55,3 +58,20 @@ def test_cleaning_follows_the_plain_rules(spark):
     for pattern, replacement in words:
         plain = F.regexp_replace(plain, pattern, replacement)
     assert texts.where(clean_text(F.col("text")) != collapse_ws(plain)).collect() == []
+
+
+@pytest.mark.parametrize("n_docs, n_terms", [(5, 12), (12, 5)])
+def test_topics_come_from_a_matrix_of_the_shorter_side(spark, monkeypatch, n_docs, n_terms):
+    rng, solve, sizes = np.random.default_rng(4), np.linalg.eigh, []
+    monkeypatch.setattr(np.linalg, "eigh", lambda gram: sizes.append(gram.shape) or solve(gram))
+    matrix = rng.random((n_docs, n_terms)) * (rng.random((n_docs, n_terms)) < 0.7)
+    # One document has a null among its keys.
+    entries = [(f"p{d % 2}" if d else None, d, f"t{t:02}", float(matrix[d, t])) for d in range(n_docs) for t in range(n_terms) if matrix[d, t]]
+    weights = spark.createDataFrame([*entries, ("p", 99, None, 0.0)], "publisher string, day int, term string, weight double")
+    vocabulary = spark.createDataFrame([(f"t{t:02}",) for t in range(n_terms)], "term string")
+    got = {(r.component, r.term): (r.loading, r.singular_value) for r in corpus.fit_svd(weights, vocabulary, ["publisher", "day"], 3).collect()}
+    assert sizes == [(5, 5)] and len(got) == 3 * n_terms
+    _, values, vectors = np.linalg.svd(matrix, full_matrices=False)
+    for c in range(3):
+        v = vectors[c] * np.sign(vectors[c][np.argmax(np.abs(vectors[c]))])
+        assert [got[c + 1, f"t{t:02}"] for t in range(n_terms)] == [pytest.approx((x, values[c]), abs=1e-9) for x in v]
