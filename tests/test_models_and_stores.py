@@ -3,6 +3,9 @@
 import random
 from datetime import datetime
 
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
 from panelcast.operators import models
 from panelcast.plans import alarms, jobs
 from panelcast.session import run_folder
@@ -22,6 +25,17 @@ def test_boosted_trees_go_on_past_the_first_round(spark):
     assert sum((r.score > 0.5) == (r.label == 1) for r in scored) > 0.97 * len(scored)
 
 
+def test_boosting_gathers_few_rows_in_few_tasks(spark, monkeypatch):
+    rows = models.assemble(spark.range(600, numPartitions=6).select(
+        F.col("id").cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("label"), (F.col("id") % 5 == 0).alias("held")), ["a"])
+    fit, seen = GBTClassifier.fit, []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: seen.append((df.rdd.getNumPartitions(), df.count())) or fit(self, df))
+    for task_rows in (1000, 200, 10):
+        monkeypatch.setattr(models, "BOOSTING_TASK_ROWS", task_rows)
+        models.boosted(None, "held", maxIter=1).fit(rows)
+    assert seen == [(1, 480), (3, 480), (6, 480)]
+
+
 def test_two_models_of_one_date_have_their_own_versions(spark, sf_dir):
     registry, day = run_folder(spark, "registry"), datetime(2024, 4, 21, 10)
     for name in ("hgb", "forest", "hgb", "forest"):
