@@ -43,3 +43,15 @@ def test_classifiers_are_fitted_side_by_side(spark, prepared, monkeypatch):
 def test_importance_prepares_the_last_fold_alone(spark, prepared):
     drops = training.permutation_importance(spark, "", repeats=1, rounds=1).collect()
     assert len(drops) == len(MODEL_FEATURES) and prepared == ["1970-01-02 06:00:00"]
+
+
+def test_all_models_and_folds_are_measured_together(spark, prepared, monkeypatch):
+    measure, calls = training.M.classification_metrics, []
+    monkeypatch.setattr(training.M, "classification_metrics", lambda pairs, by: calls.append(by) or measure(pairs, by))
+    results, weights = training.backtest(spark, "", models=("linear", "logistic"))
+    rows = sorted(results.collect(), key=lambda r: (r.model, r.fold))
+    assert calls == [["model", "fold"]]
+    assert [(r.model, r.fold, r.train_rows, r.test_rows, r.threshold) for r in rows] == [
+        (name, fold, 10 * fold + 10, 10, cut) for name, cut in (("linear", 0.5), ("logistic", 0.45)) for fold in range(3)]
+    assert all(r.tn + r.fp + r.fn + r.tp == 10 and r.tp + r.fn == 5 for r in rows)
+    assert weights.count() == 2 * 3 * len(MODEL_FEATURES)
