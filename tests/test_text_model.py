@@ -75,3 +75,18 @@ def test_topics_come_from_a_matrix_of_the_shorter_side(spark, monkeypatch, n_doc
     for c in range(3):
         v = vectors[c] * np.sign(vectors[c][np.argmax(np.abs(vectors[c]))])
         assert [got[c + 1, f"t{t:02}"] for t in range(n_terms)] == [pytest.approx((x, values[c]), abs=1e-9) for x in v]
+
+
+def test_large_matrices_are_solved_in_part(spark, monkeypatch):
+    rng, solve, sizes = np.random.default_rng(6), np.linalg.eigh, []
+    monkeypatch.setattr(np.linalg, "eigh", lambda matrix: sizes.append(len(matrix)) or solve(matrix))
+    monkeypatch.setattr(corpus, "GRAM_TASK_ROWS", 30)
+    # Topics of falling weight, the first two of equal weight.
+    left, right = (np.linalg.qr(rng.standard_normal((n, 60)))[0] for n in (90, 60))
+    matrix = left * np.array([1.0, 1.0, *0.7 ** np.arange(1, 59)]) @ right.T
+    weights = spark.createDataFrame([(d, f"t{t:02}", float(matrix[d, t])) for d in range(90) for t in range(60)], "day int, term string, weight double")
+    got = corpus.fit_svd(weights, weights.select("term").distinct(), ["day"], 4).orderBy("component", "term").collect()
+    assert sizes and max(sizes) < 60
+    found = np.array([r.loading for r in got]).reshape(4, 60)
+    assert [r.singular_value for r in got[::60]] == pytest.approx([1, 1, 0.7, 0.49], abs=1e-9)
+    assert found.T @ found == pytest.approx(right[:, :4] @ right[:, :4].T, abs=1e-9)
