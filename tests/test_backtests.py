@@ -55,3 +55,16 @@ def test_all_models_and_folds_are_measured_together(spark, prepared, monkeypatch
         (name, fold, 10 * fold + 10, 10, cut) for name, cut in (("linear", 0.5), ("logistic", 0.45)) for fold in range(3)]
     assert all(r.tn + r.fp + r.fn + r.tp == 10 and r.tp + r.fn == 5 for r in rows)
     assert weights.count() == 2 * 3 * len(MODEL_FEATURES)
+
+
+def test_rows_are_scored_once_for_all_measures(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return i / 40
+
+    rows = spark.range(40).select(score("id").alias("score"), (F.col("id") >= 20).cast("double").alias("label"))
+    got = training.evaluate_scores(rows, "test").first()
+    assert (got.rows, got.positives, got.auc, got.recall) == (40, 20, 1.0, 1.0) and calls.value == 40
